@@ -25,7 +25,7 @@ def normal_two_sided_p(z: Column) -> Column:
     for b in reversed(_B):
         poly = (poly + F.lit(b)) * t
     density = F.exp(-(x * x) / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
-    return F.least(F.lit(1.0), F.lit(2.0) * density * poly)
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), F.lit(2.0) * density * poly))
 
 
 def pooled_z_test(

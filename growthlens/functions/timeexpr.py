@@ -1,22 +1,18 @@
 """Time arithmetic on zoneless timestamps.
 
 Event and order times carry no zone.  Every expression here works on
-``timestamp_ntz`` values directly: ``timestamp_diff`` on zoneless values is
-evaluated in UTC, so results never depend on the session time zone (a DST
-change in the session zone cannot shorten or lengthen a gap).
+``timestamp_ntz`` values without consulting the session time zone:
+``unix_timestamp`` reads a zoneless value as if it were UTC, so a DST change in
+the session zone can neither shorten nor lengthen a gap.  (``timestamp_diff``
+and casts to a zoned timestamp do consult the session zone and would move
+times that fall into a DST gap.)
 """
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A fixed zoneless origin far enough in the past that every real timestamp lies
-# after it, so truncating division equals flooring.
-_ORIGIN = datetime.datetime(1, 1, 1)
-
 TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -24,18 +20,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _origin() -> Column:
-    return F.lit(_ORIGIN).cast("timestamp_ntz")
+def epoch_second(ts: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a zoneless time: the time truncated to the second, as a number."""
+    return F.unix_timestamp(_col(ts))
 
 
 def epoch_minute(ts: str | Column) -> Column:
-    """Whole minutes since a fixed origin: the timestamp truncated to the minute, as a number."""
-    return F.timestamp_diff("MINUTE", _origin(), _col(ts))
-
-
-def epoch_second(ts: str | Column) -> Column:
-    """Whole seconds since a fixed origin: the timestamp truncated to the second, as a number."""
-    return F.timestamp_diff("SECOND", _origin(), _col(ts))
+    """Whole minutes since 1970-01-01 00:00 of a zoneless time: the time truncated to the minute, as a number."""
+    return F.floor(epoch_second(ts) / F.lit(60))
 
 
 def minute_gap(earlier: str | Column, later: str | Column) -> Column:

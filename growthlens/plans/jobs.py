@@ -142,6 +142,14 @@ def assign_ab_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(experiments.assign_ab_groups(read_raw(spark, data_dir, "web_events")), "ab_assignments")
 
 
+def sort_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clickstream in one global time order (NULL times last, then event id) with positions."""
+    from growthlens.operators.ordering import event_order, with_global_position
+
+    events = read_raw(spark, data_dir, "web_events")
+    return save_table(with_global_position(events, event_order()), "web_events_sorted")
+
+
 def verify_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row health report on the raw inputs."""
     r = read_raw_tables(spark, data_dir)
