@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from growthlens.functions.rules import safe_ratio
 from growthlens.functions.timeexpr import day_of, month_of
-from growthlens.operators.orders import UNKNOWN_SOURCE
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
@@ -232,22 +231,24 @@ def segment_summary(dim: DataFrame) -> DataFrame:
     )
 
 
-def attribution_comparison(session_match: DataFrame, first_touch: DataFrame, last_touch: DataFrame) -> DataFrame:
-    """Orders and revenue per channel under the three credit rules, side by side."""
+def attribution_comparison(credits: DataFrame) -> DataFrame:
+    """Orders and revenue per channel under the three credit rules, side by side.
 
-    def per(df: DataFrame, rule: str) -> DataFrame:
-        return df.groupBy(F.coalesce(F.col("traffic_source"), F.lit(UNKNOWN_SOURCE)).alias("channel")).agg(
-            F.count(F.lit(1)).alias(f"{rule}_orders"), F.sum("revenue").alias(f"{rule}_revenue")
-        )
-
-    j = per(session_match, "session_match").join(per(first_touch, "first_touch"), "channel", "full_outer").join(
-        per(last_touch, "last_touch"), "channel", "full_outer"
-    )
-    out = [F.col("channel")]
-    for rule in ("session_match", "first_touch", "last_touch"):
-        out.append(F.coalesce(F.col(f"{rule}_orders"), F.lit(0)).cast("long").alias(f"{rule}_orders"))
-        out.append(F.coalesce(F.col(f"{rule}_revenue"), F.lit(0)).cast("decimal(30,2)").alias(f"{rule}_revenue"))
-    return j.select(*out)
+    ``credits`` has one row per order with its revenue and the channel of each
+    rule (see ``orders.credit_all_rules``).  The rules are stacked and summed in
+    a single grouped aggregate, so the report costs one shuffle of order rows.
+    """
+    rules = ("session_match", "first_touch", "last_touch")
+    stacked = credits.select(
+        "revenue",
+        F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("channel")) for r in rules])).alias("_c"),
+    ).select("revenue", "_c.rule", "_c.channel")
+    aggs = []
+    for r in rules:
+        hit = F.col("rule") == r
+        aggs.append(F.count_if(hit).alias(f"{r}_orders"))
+        aggs.append(F.coalesce(F.sum(F.when(hit, F.col("revenue"))), F.lit(0)).cast("decimal(30,2)").alias(f"{r}_revenue"))
+    return stacked.groupBy("channel").agg(*aggs)
 
 
 def attribution_coverage_monthly(orders: DataFrame) -> DataFrame:

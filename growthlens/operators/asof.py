@@ -65,17 +65,19 @@ def asof_latest(
 
     # Right rows sort before left rows at equal time ("at or before"); among
     # right rows tied on time the smallest tiebreak sorts last and so wins.
+    # Positions make "latest right row so far" a deterministic max_by.
     w = Window.partitionBy("_k", "_b").orderBy(F.col("_t"), F.col("_side"), F.col("_tb").desc_nulls_last())
-    u = u.withColumn(
-        "_same", F.last("_r", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn(
-        "_bucket_last",
-        F.last("_r", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    right_pos = F.when(F.col("_side") == 0, F.col("_pos"))
+    u = u.withColumn("_pos", F.row_number().over(w)).withColumn(
+        "_same", F.max_by("_r", right_pos).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    summary = u.groupBy("_k", "_b").agg(F.first("_bucket_last", ignorenulls=True).alias("_bucket_last"))
+    summary = u.groupBy("_k", "_b").agg(F.max_by("_r", right_pos).alias("_bucket_last"))
     wk = Window.partitionBy("_k").orderBy("_b")
     summary = summary.withColumn(
-        "_carry", F.last("_bucket_last", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
+        "_carry",
+        F.max_by("_bucket_last", F.when(F.col("_bucket_last").isNotNull(), F.col("_b"))).over(
+            wk.rowsBetween(Window.unboundedPreceding, -1)
+        ),
     ).select("_k", "_b", "_carry")
 
     lefts = u.where(F.col("_side") == 1).join(summary, ["_k", "_b"], "left")

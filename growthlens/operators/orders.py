@@ -113,6 +113,41 @@ def fact_orders(
     )
 
 
+def credit_all_rules(orders_df: DataFrame, sessions: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Each order (with ``revenue``) and the channel each credit rule gives it, from one as-of pass.
+
+    ``last_touch`` is the latest session starting at or before the purchase;
+    ``session_match`` is that same session when it still contains the
+    purchase; ``first_touch`` is the person's first session if it began by the
+    purchase.  Uncredited orders get 'Direct/Unknown' under each rule.
+    """
+    m = asof_latest(
+        orders_df.select("order_id", "customer_unique_id", "purchase_at", "revenue"),
+        _session_payload(sessions),
+        left_key="customer_unique_id",
+        right_key="user_id",
+        left_time="purchase_at",
+        right_time="session_start_at",
+        right_tiebreak="session_id",
+        match_name="_s",
+        bucket_minutes=bucket_minutes,
+    )
+    first = sessions.groupBy("user_id").agg(
+        F.min_by(F.struct("session_start_at", "traffic_source"), F.struct("session_start_at", "session_id")).alias("_f")
+    )
+    contained = F.col("_s.session_end_at") >= F.col("purchase_at")
+    unknown = F.lit(UNKNOWN_SOURCE)
+    return m.join(first, F.col("customer_unique_id") == F.col("user_id"), "left").select(
+        "order_id",
+        "revenue",
+        F.coalesce(F.when(contained, F.col("_s.traffic_source")), unknown).alias("session_match"),
+        F.coalesce(F.when(F.col("_f.session_start_at") <= F.col("purchase_at"), F.col("_f.traffic_source")), unknown).alias(
+            "first_touch"
+        ),
+        F.coalesce(F.col("_s.traffic_source"), unknown).alias("last_touch"),
+    )
+
+
 def first_touch_attribution(fact_orders_df: DataFrame, sessions: DataFrame) -> DataFrame:
     """Credit each order to its person's first-ever session, if that session began by the purchase.
 

@@ -73,7 +73,9 @@ def tag_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
             F.when(F.col("_minute") - F.col("_prev_in_bucket") > gap_minutes, 1).otherwise(0),
         )
         .withColumn("_local", F.sum("_split").over(upto))
-        .withColumn("_local_touch", F.last(F.when(F.col("_split") == 1, touch), ignorenulls=True).over(upto))
+        .withColumn("_pos", F.row_number().over(w))
+        # Touch of the latest in-bucket session start up to this row (deterministic, so plans can reuse it).
+        .withColumn("_local_touch", F.max_by(touch, F.when(F.col("_split") == 1, F.col("_pos"))).over(upto))
     )
 
     order_key = F.struct("timestamp", "event_id")
@@ -82,7 +84,7 @@ def tag_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
         F.max("_minute").alias("_last_minute"),
         F.sum("_split").alias("_inner"),
         F.min_by(touch, order_key).alias("_first_touch"),
-        F.max_by(touch, F.when(F.col("_split") == 1, order_key)).alias("_last_split_touch"),
+        F.max_by(touch, F.when(F.col("_split") == 1, F.col("_pos"))).alias("_last_split_touch"),
     )
     wu = Window.partitionBy("user_id").orderBy("_bucket")
     before = wu.rowsBetween(Window.unboundedPreceding, -1)
@@ -103,7 +105,7 @@ def tag_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
             ),
         )
         .withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(before), F.lit(0)))
-        .withColumn("_carry_touch", F.last("_end_touch", ignorenulls=True).over(before))
+        .withColumn("_carry_touch", F.max_by("_end_touch", F.when(F.col("_end_touch").isNotNull(), F.col("_bucket"))).over(before))
         .select("user_id", "_bucket", "_prev_last_minute", "_opens", "_before", "_first_touch", "_carry_touch")
     )
 
@@ -123,7 +125,7 @@ def tag_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
         .withColumn("first_source", F.col("_touch.s"))
         .withColumn("first_device", F.col("_touch.d"))
         .drop(
-            "_minute", "_bucket", "_prev_in_bucket", "_split", "_local", "_local_touch",
+            "_minute", "_bucket", "_prev_in_bucket", "_split", "_local", "_pos", "_local_touch",
             "_prev_last_minute", "_opens", "_before", "_first_touch", "_carry_touch", "_touch",
         )
     )
@@ -150,18 +152,99 @@ def _finish_sessions(agg: DataFrame) -> DataFrame:
 
 def summarize_gap_sessions(tagged: DataFrame) -> DataFrame:
     """One row per tagged gap session with bounds, counts, orders, conversion and first touch."""
+    # session_id and the first touch are the same on every row of a session, so min picks them.
     agg = tagged.groupBy("user_id", "session_index").agg(
-        F.first("session_id").alias("session_id"),
+        F.min("session_id").alias("session_id"),
         *_session_measures(),
-        F.first("first_source").alias("traffic_source"),
-        F.first("first_device").alias("device"),
+        F.min("first_source").alias("traffic_source"),
+        F.min("first_device").alias("device"),
     )
     return _finish_sessions(agg)
 
 
 def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
-    """The session mart from 30-minute inactivity sessions (see module doc)."""
-    return summarize_gap_sessions(tag_sessions(events, gap_minutes, bucket_minutes)).select(*SESSION_COLUMNS)
+    """The session mart from 30-minute inactivity sessions (see module doc).
+
+    Built from session fragments so the events are shuffled and sorted once:
+    inside each (user, bucket) partition, events are cut at in-bucket gaps and
+    each piece is summarised (one row per piece).  Bucket edges are then
+    stitched on the pieces, which are about as few as the sessions, and pieces
+    of one session are added up by a grouped aggregate.
+    """
+    touch = F.struct(F.col("source").alias("s"), F.col("device").alias("d"))
+    e = (
+        clean_gap_events(events)
+        .withColumn("_minute", epoch_minute("timestamp"))
+        .withColumn("_bucket", F.floor(F.col("_minute") / F.lit(bucket_minutes)))
+        .repartition("user_id", "_bucket")
+        .dropDuplicates(["user_id", "_bucket", "event_id"])
+    )
+    w = Window.partitionBy("user_id", "_bucket").orderBy("timestamp", "event_id")
+    e = e.withColumn(
+        "_split", F.when(F.col("_minute") - F.lag("_minute").over(w) > gap_minutes, 1).otherwise(0)
+    ).withColumn("_local", F.sum("_split").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    et = F.col("event_type")
+    pieces = (
+        e.groupBy("user_id", "_bucket", "_local")
+        .agg(
+            F.min("timestamp").alias("session_start_at"),
+            F.max("timestamp").alias("session_end_at"),
+            F.min("_minute").alias("_first_minute"),
+            F.max("_minute").alias("_last_minute"),
+            F.count(F.lit(1)).alias("events_count"),
+            F.count_if(et == "page_view").alias("page_views"),
+            F.count_if(et == "add_to_cart").alias("add_to_carts"),
+            F.count_if(et == "checkout_start").alias("checkouts"),
+            F.count_if(et == "order_placed").alias("orders"),
+            F.min_by(touch, F.struct("timestamp", "event_id")).alias("_touch"),
+        )
+        # Both branches below read the pieces through this one exchange, so the
+        # events are sorted once; the pieces are about as many as the sessions.
+        .repartition("user_id", "_bucket")
+    )
+    buckets = pieces.groupBy("user_id", "_bucket").agg(
+        F.min("_first_minute").alias("_first_minute"),
+        F.max("_last_minute").alias("_last_minute"),
+        F.max("_local").alias("_inner"),
+        F.min_by("_touch", "_local").alias("_first_touch"),
+        F.max_by("_touch", "_local").alias("_last_touch"),
+    )
+    wu = Window.partitionBy("user_id").orderBy("_bucket")
+    before = wu.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.when(
+        F.lag("_last_minute").over(wu).isNull() | (F.col("_first_minute") - F.lag("_last_minute").over(wu) > gap_minutes), 1
+    ).otherwise(0)
+    buckets = (
+        buckets.withColumn("_opens", opens)
+        .withColumn("_end_touch", F.when((F.col("_inner") > 0) | (F.col("_opens") == 1), F.col("_last_touch")))
+        .withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(before), F.lit(0)))
+        .withColumn(
+            "_carry_touch",
+            F.max_by("_end_touch", F.when(F.col("_end_touch").isNotNull(), F.col("_bucket"))).over(before),
+        )
+        .select("user_id", "_bucket", "_opens", "_before", "_carry_touch")
+    )
+    placed = pieces.join(buckets, ["user_id", "_bucket"]).select(
+        "*",
+        (F.col("_before") + F.col("_opens") + F.col("_local")).cast("long").alias("session_index"),
+        F.when((F.col("_local") > 0) | (F.col("_opens") == 1), F.col("_touch")).otherwise(F.col("_carry_touch")).alias(
+            "_session_touch"
+        ),
+    )
+    # Every piece of a session carries the same session touch, so min picks it.
+    agg = placed.groupBy("user_id", "session_index").agg(
+        F.min("session_start_at").alias("session_start_at"),
+        F.max("session_end_at").alias("session_end_at"),
+        *[F.sum(c).cast("long").alias(c) for c in ("events_count", "page_views", "add_to_carts", "checkouts", "orders")],
+        F.min("_session_touch").alias("_t"),
+    )
+    return (
+        _finish_sessions(agg)
+        .withColumn("session_id", surrogate_key("user_id", "session_index"))
+        .withColumn("traffic_source", F.col("_t.s"))
+        .withColumn("device", F.col("_t.d"))
+        .select(*SESSION_COLUMNS)
+    )
 
 
 def fact_sessions_from_raw_ids(events: DataFrame) -> DataFrame:

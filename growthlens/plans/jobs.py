@@ -3,7 +3,7 @@
 Every job reads the raw tables of ``data_dir`` (``<name>.parquet``), composes
 the operators and returns a DataFrame.  Jobs that build a mart also store it as
 a catalog table (see ``growthlens.sources.tables``) and run its data tests,
-storing each test's failing rows as ``test_<name>``.
+storing failing rows in a ``<mart>_test_failures`` table.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def build_fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             "fact_sessions_session_id_unique": quality.check_unique(stored, "session_id"),
             "fact_sessions_session_id_not_null": quality.check_not_null(stored, "session_id"),
             "fact_sessions_one_event_conversions": quality.one_event_conversions(stored),
-        }
+        },
+        table="fact_sessions_test_failures",
     )
     return stored
 
@@ -59,7 +60,8 @@ def _store_orders(m: MartBuilder, df: DataFrame, name: str) -> DataFrame:
         {
             f"{name}_order_id_unique": quality.check_unique(stored, "order_id"),
             f"{name}_order_id_not_null": quality.check_not_null(stored, "order_id"),
-        }
+        },
+        table=f"{name}_test_failures",
     )
     return stored
 
@@ -82,7 +84,8 @@ def _store_dim(df: DataFrame, name: str) -> DataFrame:
         {
             f"{name}_customer_unique_id_unique": quality.check_unique(stored, "customer_unique_id"),
             f"{name}_customer_unique_id_not_null": quality.check_not_null(stored, "customer_unique_id"),
-        }
+        },
+        table=f"{name}_test_failures",
     )
     return stored
 
@@ -280,10 +283,8 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per channel under session-match, first-touch and last-touch rules."""
     m = _marts(spark, data_dir)
-    fo = m.fact_orders
-    return analytics.attribution_comparison(
-        fo, orders.first_touch_attribution(fo, m.fact_sessions), orders.last_touch_attribution(fo, m.fact_sessions)
-    )
+    base = orders.orders_with_revenue(m.orders, m.customers, m.items)
+    return analytics.attribution_comparison(orders.credit_all_rules(base, m.fact_sessions))
 
 
 def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

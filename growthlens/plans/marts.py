@@ -62,7 +62,7 @@ class MartBuilder:
 
     @cached_property
     def fact_sessions(self) -> DataFrame:
-        return sessions.summarize_gap_sessions(self.tagged_events).select(*sessions.SESSION_COLUMNS)
+        return sessions.fact_sessions(self.events, bucket_minutes=self.bucket_minutes)
 
     @cached_property
     def fact_orders(self) -> DataFrame:

@@ -135,3 +135,25 @@ def test_gaps_ignore_the_session_time_zone(spark):
     assert tagged["d2"]["minutes_since_previous"] == 1441
     assert tagged["d3"]["minutes_since_previous"] == 24
     assert tagged["d3"]["session_index"] == 2
+
+
+def test_session_mart_from_pieces_matches_tagged_events(spark):
+    import random as _r
+
+    rng = _r.Random(3)
+    base = datetime.datetime(2024, 5, 1)
+    rows = [
+        ev(f"q{i:04d}", base + datetime.timedelta(seconds=rng.randrange(0, 2 * 86400)), rng.choice(["hot", "hot", "a", "b"]),
+           "r", rng.choice(["page_view", "order_placed", "add_to_cart", "x"]), rng.choice(["email", None]), rng.choice(["m", None]))
+        for i in range(500)
+    ]
+    df = events(spark, rows)
+    for bucket in (1, 15, 60):
+        direct = {tuple(r) for r in sessions.fact_sessions(df, bucket_minutes=bucket).collect()}
+        via_events = {
+            tuple(r)
+            for r in sessions.summarize_gap_sessions(sessions.tag_sessions(df, bucket_minutes=bucket))
+            .select(*sessions.SESSION_COLUMNS)
+            .collect()
+        }
+        assert direct == via_events
