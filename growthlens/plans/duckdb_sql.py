@@ -584,3 +584,35 @@ STREAMING_AB_CONVERSIONS_SQL = _with(GAP_SESSIONS_CTE, ARMS_CTE, ARM_SUMMARY_CTE
 INCREMENTAL_FACT_SESSIONS_SQL = FACT_SESSIONS_SQL
 INCREMENTAL_DAILY_MARKETING_SQL = FACT_DAILY_MARKETING_SQL
 UPSERT_DIM_CUSTOMERS_SQL = DIM_CUSTOMERS_SQL
+
+ATTRIBUTION_COMPARISON_SQL = _with(GAP_SESSIONS_CTE, ORDERS_CTE) + """,
+first_s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY session_start_at, session_id) AS rn FROM fs
+  ) WHERE rn = 1
+),
+ft AS (
+  SELECT fo.order_id, fo.revenue,
+         coalesce(CASE WHEN f.session_start_at <= fo.purchase_at THEN f.traffic_source END, 'Direct/Unknown') AS channel
+  FROM fo LEFT JOIN first_s f ON fo.customer_unique_id = f.user_id
+),
+lt AS (
+  SELECT order_id, revenue, coalesce(traffic_source, 'Direct/Unknown') AS channel FROM (
+    SELECT fo.order_id, fo.revenue, s.traffic_source,
+           row_number() OVER (PARTITION BY fo.order_id ORDER BY s.session_start_at DESC NULLS LAST, s.session_id) AS rn
+    FROM fo LEFT JOIN fs s ON fo.customer_unique_id = s.user_id AND s.session_start_at <= fo.purchase_at
+  ) WHERE rn = 1
+),
+credits AS (
+  SELECT 'session_match' AS rule, traffic_source AS channel, revenue FROM fo
+  UNION ALL SELECT 'first_touch', channel, revenue FROM ft
+  UNION ALL SELECT 'last_touch', channel, revenue FROM lt
+)
+SELECT channel,
+       count(*) FILTER (WHERE rule = 'session_match') AS session_match_orders,
+       CAST(coalesce(sum(revenue) FILTER (WHERE rule = 'session_match'), 0) AS DECIMAL(30,2)) AS session_match_revenue,
+       count(*) FILTER (WHERE rule = 'first_touch') AS first_touch_orders,
+       CAST(coalesce(sum(revenue) FILTER (WHERE rule = 'first_touch'), 0) AS DECIMAL(30,2)) AS first_touch_revenue,
+       count(*) FILTER (WHERE rule = 'last_touch') AS last_touch_orders,
+       CAST(coalesce(sum(revenue) FILTER (WHERE rule = 'last_touch'), 0) AS DECIMAL(30,2)) AS last_touch_revenue
+FROM credits GROUP BY channel"""

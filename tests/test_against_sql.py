@@ -64,6 +64,7 @@ CASES = {
     "daily_revenue": (jobs.daily_revenue, sql.DAILY_REVENUE_SQL),
     "shared_raw_sessions": (jobs.shared_raw_sessions, sql.SHARED_RAW_SESSIONS_SQL),
     "attribution_coverage_monthly": (jobs.attribution_coverage_monthly, sql.ATTRIBUTION_COVERAGE_MONTHLY_SQL),
+    "attribution_comparison": (jobs.attribution_comparison, sql.ATTRIBUTION_COMPARISON_SQL),
 }
 
 DATASETS = ["sf0.01", "odd"]
