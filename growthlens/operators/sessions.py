@@ -5,15 +5,13 @@ a new session when it is the user's first or when its minute-truncated time is
 more than ``gap_minutes`` after the previous event's.  Session ids are the MD5
 of ``user_id-<1-based number>``.
 
-Skew.  One user (a crawler) can hold a large share of all events, so nothing
-here is partitioned by user alone.  Events are partitioned by (user, time
-bucket); inside a bucket, windows find the gaps.  A small per-(user, bucket)
-summary, ordered per user, stitches bucket edges: whether the bucket's first
-event opens a session, how many sessions started before the bucket, and which
-first touch (source, device) is still open at the bucket's start.  The summary
-has at most one row per user-hour, so its per-user window stays small even for
-the crawler.  Session totals are then a grouped aggregate, which combines
-map-side and so tolerates hot keys.
+Skew.  One user (a crawler) can hold a large share of all events, so no
+event-level step is partitioned by user alone.  Events are partitioned by
+(user, time bucket); inside a bucket, windows find the gaps.  Bucket edges are
+stitched on small per-bucket rows ordered per user: at most one or two rows per
+user-hour, so a per-user window over them stays small even for the crawler.
+Session totals are grouped aggregates, which combine map-side and so tolerate
+hot keys.
 """
 
 from __future__ import annotations
@@ -165,11 +163,16 @@ def summarize_gap_sessions(tagged: DataFrame) -> DataFrame:
 def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """The session mart from 30-minute inactivity sessions (see module doc).
 
-    Built from session fragments so the events are shuffled and sorted once:
-    inside each (user, bucket) partition, events are cut at in-bucket gaps and
-    each piece is summarised (one row per piece).  Bucket edges are then
-    stitched on the pieces, which are about as few as the sessions, and pieces
-    of one session are added up by a grouped aggregate.
+    Built from session pieces so the events are shuffled and sorted once.
+    Inside each (user, bucket) partition, one ordered window pass cuts the
+    events at in-bucket gaps and labels every event with its piece's first
+    touch.  A grouped aggregate then sums each piece, with the touch among the
+    grouping keys, so the aggregation is hash-based.  A bucket shorter than two
+    gaps holds at most two pieces, so a user has at most about two pieces per
+    active bucket, however many events they send; a per-user window over
+    pieces is therefore bounded by the calendar, not the data volume.  It
+    decides which pieces open a session, numbers the sessions and carries each
+    session's first touch, and a last grouped aggregate adds up the pieces.
     """
     touch = F.struct(F.col("source").alias("s"), F.col("device").alias("d"))
     e = (
@@ -177,74 +180,56 @@ def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int
         .withColumn("_minute", epoch_minute("timestamp"))
         .withColumn("_bucket", F.floor(F.col("_minute") / F.lit(bucket_minutes)))
         .repartition("user_id", "_bucket")
-        .dropDuplicates(["user_id", "_bucket", "event_id"])
     )
     w = Window.partitionBy("user_id", "_bucket").orderBy("timestamp", "event_id")
-    e = e.withColumn(
-        "_split", F.when(F.col("_minute") - F.lag("_minute").over(w) > gap_minutes, 1).otherwise(0)
-    ).withColumn("_local", F.sum("_split").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    et = F.col("event_type")
-    pieces = (
-        e.groupBy("user_id", "_bucket", "_local")
-        .agg(
-            F.min("timestamp").alias("session_start_at"),
-            F.max("timestamp").alias("session_end_at"),
-            F.min("_minute").alias("_first_minute"),
-            F.max("_minute").alias("_last_minute"),
-            F.count(F.lit(1)).alias("events_count"),
-            F.count_if(et == "page_view").alias("page_views"),
-            F.count_if(et == "add_to_cart").alias("add_to_carts"),
-            F.count_if(et == "checkout_start").alias("checkouts"),
-            F.count_if(et == "order_placed").alias("orders"),
-            F.min_by(touch, F.struct("timestamp", "event_id")).alias("_touch"),
-        )
-        # Both branches below read the pieces through this one exchange, so the
-        # events are sorted once; the pieces are about as many as the sessions.
-        .repartition("user_id", "_bucket")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = F.when((F.col("_split") == 1) | (F.col("_pos") == 1), F.col("_pos"))
+    # Copies of an event share user, time and id, so they sit next to each other in this
+    # order: the window flags them instead of a separate dedupe pass.  A copy is never a
+    # gap (same minute as its original), so only the counts must skip it.
+    e = (
+        e.withColumn("_copy", F.coalesce(F.lag("event_id").over(w) == F.col("event_id"), F.lit(False)))
+        .withColumn("_split", F.when(F.col("_minute") - F.lag("_minute").over(w) > gap_minutes, 1).otherwise(0))
+        .withColumn("_pos", F.row_number().over(w))
+        .withColumn("_local", F.sum("_split").over(upto))
+        .withColumn("_piece_touch", F.max_by(touch, starts).over(upto))
     )
-    buckets = pieces.groupBy("user_id", "_bucket").agg(
-        F.min("_first_minute").alias("_first_minute"),
-        F.max("_last_minute").alias("_last_minute"),
-        F.max("_local").alias("_inner"),
-        F.min_by("_touch", "_local").alias("_first_touch"),
-        F.max_by("_touch", "_local").alias("_last_touch"),
+    et = F.col("event_type")
+    once = ~F.col("_copy")
+    pieces = e.groupBy(
+        "user_id", "_bucket", "_local", F.col("_piece_touch.s").alias("_s"), F.col("_piece_touch.d").alias("_d")
+    ).agg(
+        F.min("timestamp").alias("session_start_at"),
+        F.max("timestamp").alias("session_end_at"),
+        F.min("_minute").alias("_first_minute"),
+        F.max("_minute").alias("_last_minute"),
+        F.count_if(once).alias("events_count"),
+        F.count_if(once & (et == "page_view")).alias("page_views"),
+        F.count_if(once & (et == "add_to_cart")).alias("add_to_carts"),
+        F.count_if(once & (et == "checkout_start")).alias("checkouts"),
+        F.count_if(once & (et == "order_placed")).alias("orders"),
     )
-    wu = Window.partitionBy("user_id").orderBy("_bucket")
-    before = wu.rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.when(
-        F.lag("_last_minute").over(wu).isNull() | (F.col("_first_minute") - F.lag("_last_minute").over(wu) > gap_minutes), 1
-    ).otherwise(0)
-    buckets = (
-        buckets.withColumn("_opens", opens)
-        .withColumn("_end_touch", F.when((F.col("_inner") > 0) | (F.col("_opens") == 1), F.col("_last_touch")))
-        .withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(before), F.lit(0)))
+    wu = Window.partitionBy("user_id").orderBy("_bucket", "_local")
+    so_far = wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.lag("_last_minute").over(wu).isNull() | (F.col("_first_minute") - F.lag("_last_minute").over(wu) > gap_minutes)
+    placed = (
+        pieces.withColumn("_opens", F.when(opens, 1).otherwise(0))
+        .withColumn("_ord", F.row_number().over(wu))
+        .withColumn("session_index", F.sum("_opens").over(so_far).cast("long"))
         .withColumn(
-            "_carry_touch",
-            F.max_by("_end_touch", F.when(F.col("_end_touch").isNotNull(), F.col("_bucket"))).over(before),
+            "_t",
+            F.max_by(F.struct(F.col("_s").alias("s"), F.col("_d").alias("d")), F.when(F.col("_opens") == 1, F.col("_ord"))).over(
+                so_far
+            ),
         )
-        .select("user_id", "_bucket", "_opens", "_before", "_carry_touch")
     )
-    placed = pieces.join(buckets, ["user_id", "_bucket"]).select(
-        "*",
-        (F.col("_before") + F.col("_opens") + F.col("_local")).cast("long").alias("session_index"),
-        F.when((F.col("_local") > 0) | (F.col("_opens") == 1), F.col("_touch")).otherwise(F.col("_carry_touch")).alias(
-            "_session_touch"
-        ),
-    )
-    # Every piece of a session carries the same session touch, so min picks it.
-    agg = placed.groupBy("user_id", "session_index").agg(
+    # Every piece of a session carries the session's touch, so it is a grouping key, not an aggregate.
+    agg = placed.groupBy("user_id", "session_index", F.col("_t.s").alias("traffic_source"), F.col("_t.d").alias("device")).agg(
         F.min("session_start_at").alias("session_start_at"),
         F.max("session_end_at").alias("session_end_at"),
         *[F.sum(c).cast("long").alias(c) for c in ("events_count", "page_views", "add_to_carts", "checkouts", "orders")],
-        F.min("_session_touch").alias("_t"),
-    )
-    return (
-        _finish_sessions(agg)
-        .withColumn("session_id", surrogate_key("user_id", "session_index"))
-        .withColumn("traffic_source", F.col("_t.s"))
-        .withColumn("device", F.col("_t.d"))
-        .select(*SESSION_COLUMNS)
     )
+    return _finish_sessions(agg).withColumn("session_id", surrogate_key("user_id", "session_index")).select(*SESSION_COLUMNS)
 
 
 def fact_sessions_from_raw_ids(events: DataFrame) -> DataFrame:
