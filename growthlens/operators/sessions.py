@@ -43,92 +43,6 @@ def clean_gap_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def tag_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
-    """Tag each event with its user's gap-session number, session id and the session's first touch.
-
-    Input: raw clickstream columns (``event_id``, ``timestamp``, ``user_id``,
-    ``source``, ``device`` and any others).  Rows repeating an event_id count
-    once; rows with NULL user or time are left out.  Adds
-    ``minutes_since_previous`` (NULL for the user's first event),
-    ``session_index``, ``session_id``, ``first_source`` and ``first_device``.
-    """
-    touch = F.struct(F.col("source").alias("s"), F.col("device").alias("d"))
-    e = (
-        clean_gap_events(events)
-        .withColumn("_minute", epoch_minute("timestamp"))
-        .withColumn("_bucket", F.floor(F.col("_minute") / F.lit(bucket_minutes)))
-        # One exchange: copies of an event share user and time, so they meet in
-        # the same (user, bucket) partition and the dedupe needs no shuffle of its own.
-        .repartition("user_id", "_bucket")
-        .dropDuplicates(["user_id", "_bucket", "event_id"])
-    )
-    w = Window.partitionBy("user_id", "_bucket").orderBy("timestamp", "event_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = (
-        e.withColumn("_prev_in_bucket", F.lag("_minute").over(w))
-        .withColumn(
-            "_split",
-            F.when(F.col("_minute") - F.col("_prev_in_bucket") > gap_minutes, 1).otherwise(0),
-        )
-        .withColumn("_local", F.sum("_split").over(upto))
-        .withColumn("_pos", F.row_number().over(w))
-        # Touch of the latest in-bucket session start up to this row (deterministic, so plans can reuse it).
-        .withColumn("_local_touch", F.max_by(touch, F.when(F.col("_split") == 1, F.col("_pos"))).over(upto))
-    )
-
-    order_key = F.struct("timestamp", "event_id")
-    buckets = e.groupBy("user_id", "_bucket").agg(
-        F.min("_minute").alias("_first_minute"),
-        F.max("_minute").alias("_last_minute"),
-        F.sum("_split").alias("_inner"),
-        F.min_by(touch, order_key).alias("_first_touch"),
-        F.max_by(touch, F.when(F.col("_split") == 1, F.col("_pos"))).alias("_last_split_touch"),
-    )
-    wu = Window.partitionBy("user_id").orderBy("_bucket")
-    before = wu.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (
-        buckets.withColumn("_prev_last_minute", F.lag("_last_minute").over(wu))
-        .withColumn(
-            "_opens",
-            F.when(
-                F.col("_prev_last_minute").isNull()
-                | (F.col("_first_minute") - F.col("_prev_last_minute") > gap_minutes),
-                1,
-            ).otherwise(0),
-        )
-        .withColumn(
-            "_end_touch",
-            F.when(F.col("_inner") > 0, F.col("_last_split_touch")).when(
-                F.col("_opens") == 1, F.col("_first_touch")
-            ),
-        )
-        .withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(before), F.lit(0)))
-        .withColumn("_carry_touch", F.max_by("_end_touch", F.when(F.col("_end_touch").isNotNull(), F.col("_bucket"))).over(before))
-        .select("user_id", "_bucket", "_prev_last_minute", "_opens", "_before", "_first_touch", "_carry_touch")
-    )
-
-    t = e.join(buckets, ["user_id", "_bucket"])
-    open_touch = (
-        F.when(F.col("_local") > 0, F.col("_local_touch"))
-        .when(F.col("_opens") == 1, F.col("_first_touch"))
-        .otherwise(F.col("_carry_touch"))
-    )
-    index = F.col("_before") + F.col("_opens") + F.col("_local")
-    prev_minute = F.coalesce(F.col("_prev_in_bucket"), F.col("_prev_last_minute"))
-    return (
-        t.withColumn("minutes_since_previous", (F.col("_minute") - prev_minute).cast("long"))
-        .withColumn("session_index", index.cast("long"))
-        .withColumn("session_id", surrogate_key("user_id", "session_index"))
-        .withColumn("_touch", open_touch)
-        .withColumn("first_source", F.col("_touch.s"))
-        .withColumn("first_device", F.col("_touch.d"))
-        .drop(
-            "_minute", "_bucket", "_prev_in_bucket", "_split", "_local", "_pos", "_local_touch",
-            "_prev_last_minute", "_opens", "_before", "_first_touch", "_carry_touch", "_touch",
-        )
-    )
-
-
 def _session_measures() -> list:
     et = F.col("event_type")
     return [
@@ -160,19 +74,15 @@ def summarize_gap_sessions(tagged: DataFrame) -> DataFrame:
     return _finish_sessions(agg)
 
 
-def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
-    """The session mart from 30-minute inactivity sessions (see module doc).
+def _windowed_events(events: DataFrame, gap_minutes: int, bucket_minutes: int) -> DataFrame:
+    """Events partitioned by (user, bucket) and cut into pieces by one ordered window pass.
 
-    Built from session pieces so the events are shuffled and sorted once.
-    Inside each (user, bucket) partition, one ordered window pass cuts the
-    events at in-bucket gaps and labels every event with its piece's first
-    touch.  A grouped aggregate then sums each piece, with the touch among the
-    grouping keys, so the aggregation is hash-based.  A bucket shorter than two
-    gaps holds at most two pieces, so a user has at most about two pieces per
-    active bucket, however many events they send; a per-user window over
-    pieces is therefore bounded by the calendar, not the data volume.  It
-    decides which pieces open a session, numbers the sessions and carries each
-    session's first touch, and a last grouped aggregate adds up the pieces.
+    Adds ``_copy`` (a resent copy of the previous row), ``_split`` (opens a new
+    piece), ``_local`` (piece number in the bucket), ``_prev_minute`` and
+    ``_piece_touch`` (source and device of the piece's first event).  Copies of
+    an event share user, time and id, so they sit next to each other in this
+    order and the window flags them instead of a separate dedupe pass.  A copy
+    is never a gap (same minute as its original).
     """
     touch = F.struct(F.col("source").alias("s"), F.col("device").alias("d"))
     e = (
@@ -184,19 +94,21 @@ def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int
     w = Window.partitionBy("user_id", "_bucket").orderBy("timestamp", "event_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = F.when((F.col("_split") == 1) | (F.col("_pos") == 1), F.col("_pos"))
-    # Copies of an event share user, time and id, so they sit next to each other in this
-    # order: the window flags them instead of a separate dedupe pass.  A copy is never a
-    # gap (same minute as its original), so only the counts must skip it.
-    e = (
+    return (
         e.withColumn("_copy", F.coalesce(F.lag("event_id").over(w) == F.col("event_id"), F.lit(False)))
-        .withColumn("_split", F.when(F.col("_minute") - F.lag("_minute").over(w) > gap_minutes, 1).otherwise(0))
+        .withColumn("_prev_minute", F.lag("_minute").over(w))
+        .withColumn("_split", F.when(F.col("_minute") - F.col("_prev_minute") > gap_minutes, 1).otherwise(0))
         .withColumn("_pos", F.row_number().over(w))
         .withColumn("_local", F.sum("_split").over(upto))
         .withColumn("_piece_touch", F.max_by(touch, starts).over(upto))
     )
+
+
+def _pieces(windowed: DataFrame) -> DataFrame:
+    """One row per piece: bounds, counts (copies skipped) and first touch, which is a grouping key."""
     et = F.col("event_type")
     once = ~F.col("_copy")
-    pieces = e.groupBy(
+    return windowed.groupBy(
         "user_id", "_bucket", "_local", F.col("_piece_touch.s").alias("_s"), F.col("_piece_touch.d").alias("_d")
     ).agg(
         F.min("timestamp").alias("session_start_at"),
@@ -209,11 +121,21 @@ def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int
         F.count_if(once & (et == "checkout_start")).alias("checkouts"),
         F.count_if(once & (et == "order_placed")).alias("orders"),
     )
+
+
+def _place_pieces(pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """Per user, in time order: whether each piece opens a session, its session number and touch.
+
+    A bucket shorter than two gaps holds at most two pieces, so this per-user
+    window sees at most about two rows per active bucket of a user, however
+    many events the user sends.
+    """
     wu = Window.partitionBy("user_id").orderBy("_bucket", "_local")
     so_far = wu.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens = F.lag("_last_minute").over(wu).isNull() | (F.col("_first_minute") - F.lag("_last_minute").over(wu) > gap_minutes)
-    placed = (
-        pieces.withColumn("_opens", F.when(opens, 1).otherwise(0))
+    prev_last = F.lag("_last_minute").over(wu)
+    return (
+        pieces.withColumn("_prev_last_minute", prev_last)
+        .withColumn("_opens", F.when(prev_last.isNull() | (F.col("_first_minute") - prev_last > gap_minutes), 1).otherwise(0))
         .withColumn("_ord", F.row_number().over(wu))
         .withColumn("session_index", F.sum("_opens").over(so_far).cast("long"))
         .withColumn(
@@ -223,13 +145,61 @@ def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int
             ),
         )
     )
+
+
+def tag_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+    """Tag each event with its user's gap-session number, session id and the session's first touch.
+
+    Input: raw clickstream columns (``event_id``, ``timestamp``, ``user_id``,
+    ``source``, ``device`` and any others).  Rows repeating an event_id count
+    once; rows with NULL user or time are left out.  Adds
+    ``minutes_since_previous`` (NULL for the user's first event),
+    ``session_index``, ``session_id``, ``first_source`` and ``first_device``.
+    Events join their placed piece on (user, bucket, piece); the events side
+    is already partitioned by (user, bucket), so only pieces move.
+    """
+    windowed = _windowed_events(events, gap_minutes, bucket_minutes)
+    placed = _place_pieces(_pieces(windowed), gap_minutes).select(
+        "user_id", "_bucket", "_local", "_prev_last_minute", "session_index", "_t"
+    )
+    first_in_bucket = F.col("_prev_minute").isNull()
+    prev_minute = F.when(first_in_bucket, F.col("_prev_last_minute")).otherwise(F.col("_prev_minute"))
+    return (
+        windowed.where(~F.col("_copy"))
+        .join(placed, ["user_id", "_bucket", "_local"])
+        .withColumn("minutes_since_previous", (F.col("_minute") - prev_minute).cast("long"))
+        .withColumn("session_id", surrogate_key("user_id", "session_index"))
+        .withColumn("first_source", F.col("_t.s"))
+        .withColumn("first_device", F.col("_t.d"))
+        .drop(
+            "_minute", "_bucket", "_copy", "_prev_minute", "_split", "_pos", "_local", "_piece_touch",
+            "_prev_last_minute", "_t",
+        )
+    )
+
+
+def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+    """The session mart from 30-minute inactivity sessions (see module doc).
+
+    Built from session pieces so the events are shuffled and sorted once: one
+    ordered window pass per (user, bucket) cuts events into pieces, a grouped
+    aggregate sums each piece (first touch among the grouping keys, so the
+    aggregation is hash-based), a per-user window over the few pieces numbers
+    the sessions, and a last grouped aggregate adds up each session's pieces.
+    """
+    return numbered_sessions(events, gap_minutes, bucket_minutes).select(*SESSION_COLUMNS)
+
+
+def numbered_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+    """The session mart's rows plus ``session_index`` (the session's 1-based number for its user)."""
+    placed = _place_pieces(_pieces(_windowed_events(events, gap_minutes, bucket_minutes)), gap_minutes)
     # Every piece of a session carries the session's touch, so it is a grouping key, not an aggregate.
     agg = placed.groupBy("user_id", "session_index", F.col("_t.s").alias("traffic_source"), F.col("_t.d").alias("device")).agg(
         F.min("session_start_at").alias("session_start_at"),
         F.max("session_end_at").alias("session_end_at"),
         *[F.sum(c).cast("long").alias(c) for c in ("events_count", "page_views", "add_to_carts", "checkouts", "orders")],
     )
-    return _finish_sessions(agg).withColumn("session_id", surrogate_key("user_id", "session_index")).select(*SESSION_COLUMNS)
+    return _finish_sessions(agg).withColumn("session_id", surrogate_key("user_id", "session_index"))
 
 
 def fact_sessions_from_raw_ids(events: DataFrame) -> DataFrame:
