@@ -25,6 +25,13 @@ def epoch_second(ts: str | Column) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zoneless time."""
+    c = _col(ts)
+    fraction = (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long") % F.lit(1_000_000)
+    return epoch_second(c) * F.lit(1_000_000) + fraction
+
+
 def epoch_minute(ts: str | Column) -> Column:
     """Whole minutes since 1970-01-01 00:00 of a zoneless time: the time truncated to the minute, as a number."""
     return F.floor(epoch_second(ts) / F.lit(60))

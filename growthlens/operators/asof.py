@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.timeexpr import epoch_minute
+from growthlens.functions.timeexpr import epoch_micros, epoch_minute
 
 
 def asof_latest(
@@ -63,24 +63,31 @@ def asof_latest(
     )
     u = rs.unionByName(ls).withColumn("_b", bucket_of(F.col("_t"))).repartition("_k", "_b")
 
-    # Right rows sort before left rows at equal time ("at or before"); among
-    # right rows tied on time the smallest tiebreak sorts last and so wins.
-    # Positions make "latest right row so far" a deterministic max_by.
-    w = Window.partitionBy("_k", "_b").orderBy(F.col("_t"), F.col("_side"), F.col("_tb").desc_nulls_last())
-    right_pos = F.when(F.col("_side") == 0, F.col("_pos"))
-    u = u.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "_same", F.max_by("_r", right_pos).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Latest right row of each (key, bucket): greatest time, then smallest tiebreak.  Read
+    # straight off the shared exchange, before any sort of the union.
+    latest_first = F.struct((-epoch_micros(F.col("_t"))).alias("t"), F.col("_tb").alias("tb"))
+    summary = u.groupBy("_k", "_b").agg(
+        F.min_by("_r", F.when(F.col("_side") == 0, latest_first)).alias("_bucket_last")
     )
-    summary = u.groupBy("_k", "_b").agg(F.max_by("_r", right_pos).alias("_bucket_last"))
+    # The key's latest right row in earlier buckets; one row per key-bucket, bounded by the calendar.
     wk = Window.partitionBy("_k").orderBy("_b")
-    summary = summary.withColumn(
+    carry = summary.withColumn(
         "_carry",
         F.max_by("_bucket_last", F.when(F.col("_bucket_last").isNotNull(), F.col("_b"))).over(
             wk.rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select("_k", "_b", "_carry")
 
-    lefts = u.where(F.col("_side") == 1).join(summary, ["_k", "_b"], "left")
+    # Right rows sort before left rows at equal time ("at or before"); among right rows tied
+    # on time the smallest tiebreak sorts last and so wins.  One sort of the union.
+    w = Window.partitionBy("_k", "_b").orderBy(F.col("_t"), F.col("_side"), F.col("_tb").desc_nulls_last())
+    right_pos = F.when(F.col("_side") == 0, F.col("_pos"))
+    lefts = (
+        u.join(carry, ["_k", "_b"], "left")
+        .withColumn("_pos", F.row_number().over(w))
+        .withColumn("_same", F.max_by("_r", right_pos).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where(F.col("_side") == 1)
+    )
     matched = lefts.select(
         *[F.col(f"_l.{c}").alias(c) for c in lcols],
         F.coalesce(F.col("_same"), F.col("_carry")).alias(match_name),
