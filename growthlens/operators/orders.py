@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.functions.rules import money
 from growthlens.operators.asof import asof_latest
 from growthlens.operators.staging import delivered_orders
 
@@ -31,8 +32,14 @@ ATTRIBUTION_COLUMNS = ["order_id", "customer_unique_id", "session_id", "traffic_
 
 
 def order_revenue(items: DataFrame) -> DataFrame:
-    """Per order: revenue (sum of staged item prices, NULL prices ignored) and the number of lines."""
-    return items.groupBy("order_id").agg(
+    """Per order: revenue (sum of line prices, NULL prices ignored) and the number of lines.
+
+    A repeated (order_id, order_item_id) line counts once.  Copies of a line are
+    identical, so a per-line ``max`` keeps its price; both steps are hash
+    aggregates over fixed-width decimals.
+    """
+    lines = items.groupBy("order_id", "order_item_id").agg(F.max(money("price")).alias("price"))
+    return lines.groupBy("order_id").agg(
         F.sum("price").alias("order_value"),
         F.count("order_item_id").alias("items_count"),
     )

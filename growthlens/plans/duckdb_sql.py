@@ -616,3 +616,18 @@ SELECT channel,
        count(*) FILTER (WHERE rule = 'last_touch') AS last_touch_orders,
        CAST(coalesce(sum(revenue) FILTER (WHERE rule = 'last_touch'), 0) AS DECIMAL(30,2)) AS last_touch_revenue
 FROM credits GROUP BY channel"""
+
+
+def _null_count_sql() -> str:
+    from growthlens.schemas import RAW
+
+    parts = [
+        f"SELECT '{table}' AS relation, '{col}' AS column_name, count(*) FILTER (WHERE \"{col}\" IS NULL) AS null_rows, "
+        f"count(*) AS total_rows FROM {table}"
+        for table, schema in RAW.items()
+        for col in schema.fieldNames()
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_COUNT_REPORT_SQL = _null_count_sql()

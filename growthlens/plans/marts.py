@@ -41,7 +41,8 @@ class MartBuilder:
 
     @cached_property
     def items(self) -> DataFrame:
-        return staging.stage_items(self.raw["order_items"])
+        # Revenue dedupes lines itself with a hash aggregate; only the columns it reads are kept.
+        return self.raw["order_items"].select("order_id", "order_item_id", "price")
 
     @cached_property
     def spend(self) -> DataFrame:

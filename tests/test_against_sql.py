@@ -42,6 +42,7 @@ CASES = {
     "orphan_buyers": (jobs.orphan_buyers, sql.ORPHAN_BUYERS_SQL),
     "duplicate_key_report": (jobs.duplicate_key_report, sql.DUPLICATE_KEY_REPORT_SQL),
     "negative_spend_rows": (jobs.negative_spend_rows, sql.NEGATIVE_SPEND_ROWS_SQL),
+    "null_count_report": (jobs.null_count_report, sql.NULL_COUNT_REPORT_SQL),
     "one_event_conversions": (jobs.one_event_conversions, sql.ONE_EVENT_CONVERSIONS_SQL),
     "daily_channel_sessions": (jobs.daily_channel_sessions, sql.DAILY_CHANNEL_SESSIONS_SQL),
     "first_touch_attribution": (jobs.first_touch_attribution, sql.FIRST_TOUCH_ATTRIBUTION_SQL),
