@@ -10,6 +10,7 @@ from growthlens.functions.rules import (
 )
 from growthlens.functions.stats import normal_two_sided_p, pooled_z_test
 from growthlens.functions.timeexpr import (
+    day_gap,
     day_of,
     epoch_minute,
     epoch_second,
@@ -22,6 +23,7 @@ __all__ = [
     "DEFAULT_CPC_RATES",
     "cpc_rate",
     "customer_segment",
+    "day_gap",
     "day_of",
     "epoch_minute",
     "epoch_second",

@@ -55,6 +55,11 @@ def day_of(ts: str | Column) -> Column:
     return _col(ts).cast("date")
 
 
+def day_gap(earlier: str | Column, later: str | Column) -> Column:
+    """Calendar days crossed between two zoneless times or dates (date of ``later`` minus date of ``earlier``)."""
+    return F.datediff(day_of(later), day_of(earlier)).cast("long")
+
+
 def month_of(d: str | Column) -> Column:
     """First day of the month of a date or zoneless timestamp."""
     return F.trunc(_col(d).cast("date"), "month")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.rules import customer_segment
-from growthlens.functions.timeexpr import day_of
+from growthlens.functions.timeexpr import day_gap
 from growthlens.operators.orders import resolve_order_persons
 
 DIM_COLUMNS = [
@@ -68,7 +68,7 @@ def dim_customers(
         kept_customers.join(history, "customer_unique_id", "left")
         .join(groups.select("customer_unique_id", F.col("ab_group").alias("_arm")), "customer_unique_id", "left")
         .crossJoin(snap)
-        .withColumn("recency_days", F.datediff(day_of("snapshot_at"), day_of("last_order_at")).cast("long"))
+        .withColumn("recency_days", day_gap("last_order_at", "snapshot_at"))
         .withColumn(
             "customer_segment", customer_segment("recency_days", "total_orders", vip_days, vip_orders, active_days)
         )

@@ -226,6 +226,15 @@ def fact_sessions_from_raw_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def build_sessions(events: DataFrame, session_key: str = "gap", gap_minutes: int = 30) -> DataFrame:
+    """The session mart: ``"gap"`` for 30-minute inactivity sessions, ``"source"`` for the tracker's raw ids."""
+    if session_key == "gap":
+        return fact_sessions(events, gap_minutes)
+    if session_key == "source":
+        return fact_sessions_from_raw_ids(events)
+    raise ValueError(f"session_key must be 'gap' or 'source', not {session_key!r}")
+
+
 def session_stage_flags(tagged: DataFrame) -> DataFrame:
     """Per gap session: 0/1 flags for cart, checkout and purchase events, and the number of orders."""
     et = F.col("event_type")

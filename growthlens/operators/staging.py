@@ -118,6 +118,41 @@ def stage_ab_groups(raw_groups: DataFrame) -> DataFrame:
     )
 
 
+def stage_events(raw_events: DataFrame) -> DataFrame:
+    """Clickstream under staged names: the person id, traffic source and event time are renamed.
+
+    The marts read the raw names; this view is for consumers that expect the
+    staged relation.  The tracker's raw ``session_id`` passes through.
+    """
+    return raw_events.select(
+        "event_id",
+        F.col("user_id").alias("customer_unique_id"),
+        "session_id",
+        "event_type",
+        "page_url",
+        F.col("source").alias("traffic_source"),
+        "device",
+        F.col("timestamp").alias("event_at"),
+    )
+
+
+def filter_events(events: DataFrame, event_type: str | None = None, page_url: str | None = None) -> DataFrame:
+    """Events whose type and/or page URL equal the given text exactly."""
+    out = events
+    if event_type is not None:
+        out = out.where(F.col("event_type") == event_type)
+    if page_url is not None:
+        out = out.where(F.col("page_url") == page_url)
+    return out
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace NULL in the named columns with a default (0 for measures, 'Direct/Unknown' for source, ...)."""
+    return df.select(
+        *[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c) for c in df.columns]
+    )
+
+
 def combine_events(*feeds: DataFrame) -> DataFrame:
     """Union of event feeds by column name; duplicates are kept."""
     out = feeds[0]

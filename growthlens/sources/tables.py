@@ -45,3 +45,9 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     if spark.catalog.tableExists(name):
         return spark.table(name)
     return spark.read.parquet(table_location(spark, name, root))
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Make a relation queryable by name in this session without storing it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

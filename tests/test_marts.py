@@ -128,3 +128,20 @@ def test_estimated_spend_is_exact_in_cents(spark):
     rows += [ev(f"x{i}", ts("2024-01-01 10:00:00"), f"v{i}", f"t{i}", "page_view", "Paid_search") for i in range(3)]
     got = {r.source: r for r in marketing.estimate_spend(events(spark, rows)).collect()}
     assert got["paid_search"].cost == D("3.60") and got["Paid_search"].cost == D("0.00")
+
+
+def test_small_building_blocks(spark):
+    from growthlens.functions.timeexpr import day_gap
+    from growthlens.operators.sessions import build_sessions
+
+    df = spark.createDataFrame([(ts("2024-01-01 23:59:00"), ts("2024-01-02 00:01:00"))], "a timestamp_ntz, b timestamp_ntz")
+    assert df.select(day_gap("a", "b")).first()[0] == 1
+    e = events(spark, SESSION_ROWS)
+    assert build_sessions(e, "gap").count() == 2 and build_sessions(e, "source").count() == 1
+    staged = staging.stage_events(e)
+    assert staged.columns == [
+        "event_id", "customer_unique_id", "session_id", "event_type", "page_url", "traffic_source", "device", "event_at"
+    ]
+    assert staging.filter_events(e, event_type="order_placed").count() == 1
+    filled = staging.fill_defaults(spark.createDataFrame([(None, 1)], "s string, n int"), {"s": "Direct/Unknown"})
+    assert filled.first()[0] == "Direct/Unknown"
