@@ -86,6 +86,39 @@ def funnel_dropoff(sessions: DataFrame) -> DataFrame:
     )
 
 
+def funnel_by_channel_device(sessions: DataFrame) -> DataFrame:
+    """Funnel steps per traffic source and device (NULLs their own groups), with the loss per step.
+
+    Same step rules as ``funnel_dropoff``; one grouped aggregate counts all four
+    steps per group, then the steps are unpivoted.
+    """
+    view = F.col("page_views") > 0
+    cart = view & (F.col("add_to_carts") > 0)
+    checkout = cart & (F.col("checkouts") > 0)
+    order = checkout & (F.col("is_converted") == 1)
+    counts = sessions.groupBy("traffic_source", "device").agg(
+        F.count_if(view).alias("s1"), F.count_if(cart).alias("s2"), F.count_if(checkout).alias("s3"), F.count_if(order).alias("s4")
+    )
+
+    def step(n: int, name: str, reached: str, prev: str | None):
+        prev_col = F.col(prev) if prev else F.lit(None).cast("long")
+        return F.struct(
+            F.lit(n).alias("step"), F.lit(name).alias("step_name"), F.col(reached).alias("sessions"), prev_col.alias("prev")
+        )
+
+    steps = F.explode(
+        F.array(step(1, "view", "s1", None), step(2, "cart", "s2", "s1"), step(3, "checkout", "s3", "s2"), step(4, "order", "s4", "s3"))
+    )
+    return counts.select("traffic_source", "device", steps.alias("_s")).select(
+        "traffic_source",
+        "device",
+        F.col("_s.step").alias("step"),
+        F.col("_s.step_name").alias("step_name"),
+        F.col("_s.sessions").alias("sessions"),
+        F.when(F.col("_s.prev") > 0, F.lit(1.0) - F.col("_s.sessions") / F.col("_s.prev")).alias("dropoff"),
+    )
+
+
 def sessions_to_purchase(sessions: DataFrame) -> DataFrame:
     """Per buyer: the position of their first converted session in (start, session_id) order.
 

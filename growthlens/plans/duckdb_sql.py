@@ -631,3 +631,21 @@ def _null_count_sql() -> str:
 
 
 NULL_COUNT_REPORT_SQL = _null_count_sql()
+
+FUNNEL_BY_CHANNEL_DEVICE_SQL = _with(GAP_SESSIONS_CTE) + """,
+c AS (
+  SELECT traffic_source, device,
+         count(*) FILTER (WHERE page_views > 0) AS s1,
+         count(*) FILTER (WHERE page_views > 0 AND add_to_carts > 0) AS s2,
+         count(*) FILTER (WHERE page_views > 0 AND add_to_carts > 0 AND checkouts > 0) AS s3,
+         count(*) FILTER (WHERE page_views > 0 AND add_to_carts > 0 AND checkouts > 0 AND is_converted = 1) AS s4
+  FROM fs GROUP BY traffic_source, device
+),
+steps AS (
+  SELECT traffic_source, device, 1 AS step, 'view' AS step_name, s1 AS sessions, NULL::BIGINT AS prev FROM c
+  UNION ALL SELECT traffic_source, device, 2, 'cart', s2, s1 FROM c
+  UNION ALL SELECT traffic_source, device, 3, 'checkout', s3, s2 FROM c
+  UNION ALL SELECT traffic_source, device, 4, 'order', s4, s3 FROM c
+)
+SELECT traffic_source, device, CAST(step AS INTEGER) AS step, step_name, sessions,
+       CASE WHEN prev > 0 THEN 1.0 - CAST(sessions AS DOUBLE) / prev END AS dropoff FROM steps"""

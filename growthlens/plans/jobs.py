@@ -239,6 +239,11 @@ def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.funnel_dropoff(_marts(spark, data_dir).fact_sessions)
 
 
+def funnel_by_channel_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel steps and loss per step for each traffic source and device."""
+    return analytics.funnel_by_channel_device(_marts(spark, data_dir).fact_sessions)
+
+
 def sessions_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer: sessions up to and including the first converted one."""
     return analytics.sessions_to_purchase(_marts(spark, data_dir).fact_sessions)

@@ -145,3 +145,13 @@ def test_small_building_blocks(spark):
     assert staging.filter_events(e, event_type="order_placed").count() == 1
     filled = staging.fill_defaults(spark.createDataFrame([(None, 1)], "s string, n int"), {"s": "Direct/Unknown"})
     assert filled.first()[0] == "Direct/Unknown"
+
+
+def test_funnel_by_channel_device_steps(spark):
+    from growthlens.operators.analytics import funnel_by_channel_device
+
+    rows = [("a", "email", "m", 1, 1, 1, 1), ("b", "email", "m", 1, 1, 0, 0), ("c", "email", "m", 1, 0, 1, 1), ("d", None, "m", 0, 1, 1, 1)]
+    df = spark.createDataFrame(rows, "session_id string, traffic_source string, device string, page_views long, add_to_carts long, checkouts long, is_converted int")
+    got = {(r.traffic_source, r.step): (r.sessions, r.dropoff) for r in funnel_by_channel_device(df).collect()}
+    assert got[("email", 1)] == (3, None) and got[("email", 2)][0] == 2 and got[("email", 3)] == (1, 0.5)
+    assert got[(None, 1)] == (0, None) and got[(None, 2)] == (0, None)
