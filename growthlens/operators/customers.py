@@ -27,7 +27,7 @@ DEFAULT_ARM = "control"
 
 
 def snapshot_time(orders: DataFrame) -> DataFrame:
-    """One row: the latest purchase time over orders of every status (the recency reference)."""
+    """One row: the latest purchase time over orders of every status (the anchor for recency)."""
     return orders.agg(F.max("purchase_at").alias("snapshot_at"))
 
 

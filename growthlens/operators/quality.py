@@ -2,7 +2,7 @@
 
 Row checks return the violating rows, so an empty result passes.  Reports
 return one row per finding.  All are ordinary aggregates or filters; nothing
-is collected to the driver.
+is collected to the Spark driver.
 """
 
 from __future__ import annotations
