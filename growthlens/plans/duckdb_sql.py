@@ -649,3 +649,15 @@ steps AS (
 )
 SELECT traffic_source, device, CAST(step AS INTEGER) AS step, step_name, sessions,
        CASE WHEN prev > 0 THEN 1.0 - CAST(sessions AS DOUBLE) / prev END AS dropoff FROM steps"""
+
+# Exported rows equal the marts' rows; ingested rows equal the source tables' rows.
+EXPORT_MARTS_CSV_SQL = f"SELECT mart AS table_name, row_count AS rows FROM ({STAR_SCHEMA_ROW_COUNTS_SQL})"
+
+
+def _ingest_sql() -> str:
+    from growthlens.schemas import RAW
+
+    return "\nUNION ALL ".join(f"SELECT '{t.upper()}' AS table_name, count(*) AS rows FROM {t}" for t in RAW)
+
+
+INGEST_CSV_DIRECTORY_SQL = _ingest_sql()

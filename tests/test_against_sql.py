@@ -15,6 +15,7 @@ from growthlens.testing import diff_rows, duckdb_connection
 
 CASES = {
     "build_star_schema": (jobs.build_star_schema, sql.STAR_SCHEMA_ROW_COUNTS_SQL),
+    "export_marts_csv": (jobs.export_marts_csv, sql.EXPORT_MARTS_CSV_SQL),
     "build_fact_sessions": (jobs.build_fact_sessions, sql.FACT_SESSIONS_SQL),
     "build_fact_sessions_source_mode": (jobs.build_fact_sessions_source_mode, sql.FACT_SESSIONS_SOURCE_MODE_SQL),
     "build_fact_orders": (jobs.build_fact_orders, sql.FACT_ORDERS_SQL),
