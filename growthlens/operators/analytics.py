@@ -188,6 +188,37 @@ def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     )
 
 
+def channel_first_touch_ltv(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Lifetime value of buyers grouped by the channel of their first-ever session.
+
+    Per buyer in the order mart: lifetime revenue and orders, and the traffic
+    source of their earliest session by (start, session id), or
+    'Direct/Unknown' without sessions.  Per channel: buyers, orders, revenue
+    and revenue per buyer.  Both per-person steps are map-side-combined
+    aggregates, so the join sees one row per person on each side.
+    """
+    ltv = orders.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("revenue").alias("_revenue")
+    )
+    first = sessions.groupBy(F.col("user_id").alias("customer_unique_id")).agg(
+        F.min_by("traffic_source", F.struct("session_start_at", "session_id")).alias("_first"),
+        F.count(F.lit(1)).alias("_sessions"),
+    )
+    channel = F.when(F.col("_sessions").isNull(), F.lit("Direct/Unknown")).otherwise(
+        F.coalesce(F.col("_first"), F.lit("Direct/Unknown"))
+    )
+    return (
+        ltv.join(first, "customer_unique_id", "left")
+        .groupBy(channel.alias("channel"))
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum("_orders").cast("long").alias("orders"),
+            F.sum("_revenue").cast("decimal(30,2)").alias("revenue"),
+        )
+        .withColumn("revenue_per_buyer", F.col("revenue").cast("double") / F.col("buyers"))
+    )
+
+
 def bounce_rate_by_channel(sessions: DataFrame) -> DataFrame:
     """Share of single-event sessions per traffic source."""
     return (

@@ -661,3 +661,19 @@ def _ingest_sql() -> str:
 
 
 INGEST_CSV_DIRECTORY_SQL = _ingest_sql()
+
+CHANNEL_FIRST_TOUCH_LTV_SQL = _with(GAP_SESSIONS_CTE, ORDERS_CTE) + """,
+ltv AS (SELECT customer_unique_id, count(*) AS n, sum(revenue) AS r FROM fo GROUP BY customer_unique_id),
+first_s AS (
+  SELECT user_id, traffic_source FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY session_start_at, session_id) AS rn FROM fs
+  ) WHERE rn = 1
+),
+j AS (
+  SELECT CASE WHEN f.user_id IS NULL THEN 'Direct/Unknown' ELSE coalesce(f.traffic_source, 'Direct/Unknown') END AS channel,
+         ltv.n, ltv.r
+  FROM ltv LEFT JOIN first_s f ON ltv.customer_unique_id = f.user_id
+)
+SELECT channel, count(*) AS buyers, CAST(sum(n) AS BIGINT) AS orders, CAST(sum(r) AS DECIMAL(30,2)) AS revenue,
+       CAST(sum(r) AS DOUBLE) / count(*) AS revenue_per_buyer
+FROM j GROUP BY channel"""

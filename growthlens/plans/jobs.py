@@ -308,6 +308,12 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_lifetime_value(_marts(spark, data_dir).fact_orders)
 
 
+def channel_first_touch_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers, orders, revenue and revenue per buyer by the channel of each buyer's first session."""
+    m = _marts(spark, data_dir)
+    return analytics.channel_first_touch_ltv(m.fact_orders, m.fact_sessions)
+
+
 def attribution_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase month, the share of orders and revenue the session match credited."""
     return analytics.attribution_coverage_monthly(_marts(spark, data_dir).fact_orders)
