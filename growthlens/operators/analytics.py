@@ -8,7 +8,7 @@ broadcast single row, which is bounded whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.rules import safe_ratio
@@ -219,6 +219,38 @@ def channel_first_touch_ltv(orders: DataFrame, sessions: DataFrame) -> DataFrame
     )
 
 
+def week_of(ts: str | Column) -> Column:
+    """Monday of the calendar week of a zoneless time or date."""
+    d = day_of(ts)
+    return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
+
+
+def weekly_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each first-purchase week's buyers who order in each week since (week 0 included).
+
+    Cohorts come from the order mart: a buyer's cohort is the week (Monday
+    start) of their first purchase.  One row per (cohort_week, week_offset)
+    with at least one active buyer.  People are reduced to distinct
+    (person, week) pairs first, so a person who orders very often adds at most
+    one row per week.
+    """
+    weeks = orders.select("customer_unique_id", week_of("purchase_at").alias("week")).distinct()
+    cohorts = weeks.groupBy("customer_unique_id").agg(F.min("week").alias("cohort_week"))
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_buyers"))
+    active = (
+        weeks.join(cohorts, "customer_unique_id")
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("week_offset"))
+        .agg(F.count(F.lit(1)).alias("active_buyers"))
+    )
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "week_offset",
+        "cohort_buyers",
+        "active_buyers",
+        (F.col("active_buyers") / F.col("cohort_buyers")).alias("retention"),
+    )
+
+
 def bounce_rate_by_channel(sessions: DataFrame) -> DataFrame:
     """Share of single-event sessions per traffic source."""
     return (

@@ -677,3 +677,16 @@ j AS (
 SELECT channel, count(*) AS buyers, CAST(sum(n) AS BIGINT) AS orders, CAST(sum(r) AS DECIMAL(30,2)) AS revenue,
        CAST(sum(r) AS DOUBLE) / count(*) AS revenue_per_buyer
 FROM j GROUP BY channel"""
+
+WEEKLY_COHORT_RETENTION_SQL = _with(GAP_SESSIONS_CTE, ORDERS_CTE) + """,
+wk AS (SELECT DISTINCT customer_unique_id, CAST(date_trunc('week', CAST(purchase_at AS DATE)) AS DATE) AS week FROM fo),
+coh AS (SELECT customer_unique_id, min(week) AS cohort_week FROM wk GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_buyers FROM coh GROUP BY 1),
+act AS (
+  SELECT coh.cohort_week, CAST(date_diff('day', coh.cohort_week, wk.week) / 7 AS INTEGER) AS week_offset,
+         count(*) AS active_buyers
+  FROM wk JOIN coh USING (customer_unique_id) GROUP BY 1, 2
+)
+SELECT act.cohort_week, act.week_offset, sizes.cohort_buyers, act.active_buyers,
+       CAST(act.active_buyers AS DOUBLE) / sizes.cohort_buyers AS retention
+FROM act JOIN sizes USING (cohort_week)"""

@@ -314,6 +314,11 @@ def channel_first_touch_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.channel_first_touch_ltv(m.fact_orders, m.fact_sessions)
 
 
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase week, the share of its buyers ordering in each later week."""
+    return analytics.weekly_cohort_retention(_marts(spark, data_dir).fact_orders)
+
+
 def attribution_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase month, the share of orders and revenue the session match credited."""
     return analytics.attribution_coverage_monthly(_marts(spark, data_dir).fact_orders)

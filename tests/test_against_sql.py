@@ -53,6 +53,7 @@ CASES = {
     "funnel_dropoff": (jobs.funnel_dropoff, sql.FUNNEL_DROPOFF_SQL),
     "funnel_by_channel_device": (jobs.funnel_by_channel_device, sql.FUNNEL_BY_CHANNEL_DEVICE_SQL),
     "channel_first_touch_ltv": (jobs.channel_first_touch_ltv, sql.CHANNEL_FIRST_TOUCH_LTV_SQL),
+    "weekly_cohort_retention": (jobs.weekly_cohort_retention, sql.WEEKLY_COHORT_RETENTION_SQL),
     "sessions_to_purchase": (jobs.sessions_to_purchase, sql.SESSIONS_TO_PURCHASE_SQL),
     "dim_channels": (jobs.dim_channels, sql.DIM_CHANNELS_SQL),
     "revenue_by_state": (jobs.revenue_by_state, sql.REVENUE_BY_STATE_SQL),

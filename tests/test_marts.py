@@ -155,3 +155,15 @@ def test_funnel_by_channel_device_steps(spark):
     got = {(r.traffic_source, r.step): (r.sessions, r.dropoff) for r in funnel_by_channel_device(df).collect()}
     assert got[("email", 1)] == (3, None) and got[("email", 2)][0] == 2 and got[("email", 3)] == (1, 0.5)
     assert got[(None, 1)] == (0, None) and got[(None, 2)] == (0, None)
+
+
+def test_weekly_cohort_retention(spark):
+    from growthlens.operators.analytics import weekly_cohort_retention
+
+    # 2024-01-01 is a Monday; p1 buys in weeks 0 and 2 (twice in week 2), p2 only in week 0 (on Sunday).
+    rows = [("p1", ts("2024-01-02 10:00:00")), ("p1", ts("2024-01-15 10:00:00")), ("p1", ts("2024-01-20 10:00:00")),
+            ("p2", ts("2024-01-07 23:00:00"))]
+    df = spark.createDataFrame(rows, "customer_unique_id string, purchase_at timestamp_ntz")
+    got = {(r.cohort_week.isoformat(), r.week_offset): (r.cohort_buyers, r.active_buyers, r.retention)
+           for r in weekly_cohort_retention(df).collect()}
+    assert got == {("2024-01-01", 0): (2, 2, 1.0), ("2024-01-01", 2): (2, 1, 0.5)}
