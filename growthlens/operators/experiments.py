@@ -101,3 +101,36 @@ def arm_shares(groups_raw: DataFrame) -> DataFrame:
     return g.crossJoin(F.broadcast(total)).select(
         "ab_group", "assignments", (F.col("assignments") / F.col("_total")).alias("share")
     )
+
+
+def sequential_ztest_by_day(sessions: DataFrame, groups: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The pooled z-test on all sessions started up to and including each day, one row per day.
+
+    Sessions are totalled per (user, day) and joined to arms, then per
+    (day, arm); running sums per arm over days use a window with one row per
+    arm and day, which the calendar bounds.  A day gets a row once both arms,
+    and only 'control' and 'test', have sessions up to it.
+    """
+    from pyspark.sql import Window
+
+    from growthlens.functions.timeexpr import day_of
+
+    per_user_day = sessions.groupBy("user_id", day_of("session_start_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("is_converted").cast("long").alias("conversions")
+    )
+    daily = (
+        per_user_day.join(groups, per_user_day["user_id"] == groups["customer_unique_id"])
+        .groupBy("date", "ab_group")
+        .agg(F.sum("visitors").alias("v"), F.sum("conversions").alias("c"))
+    )
+    days = daily.select("date").distinct()
+    arms = daily.select("ab_group").distinct()
+    grid = days.crossJoin(F.broadcast(arms))  # arms: a handful of labels, so the grid is days x arms
+    w = Window.partitionBy("ab_group").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = (
+        grid.join(daily, ["date", "ab_group"], "left")
+        .withColumn("visitors", F.sum(F.coalesce("v", F.lit(0))).over(w).cast("long"))
+        .withColumn("conversions", F.sum(F.coalesce("c", F.lit(0))).over(w).cast("long"))
+        .where(F.col("visitors") > 0)
+    )
+    return ab_ztest(cumulative.select("date", "ab_group", "visitors", "conversions"), alpha, by=["date"])

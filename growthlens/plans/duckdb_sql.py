@@ -163,7 +163,8 @@ def _p_value(z: str) -> str:
     poly = (
         f"({t} * (0.319381530 + {t} * (-0.356563782 + {t} * (1.781477937 + {t} * (-1.821255978 + {t} * 1.330274429)))))"
     )
-    return f"least(1.0, 2.0 * exp(-({z}) * ({z}) / 2.0) / sqrt(2.0 * pi()) * {poly})"
+    # least() skips NULLs, so a NULL z must be kept NULL explicitly.
+    return f"CASE WHEN {z} IS NOT NULL THEN least(1.0, 2.0 * exp(-({z}) * ({z}) / 2.0) / sqrt(2.0 * pi()) * {poly}) END"
 
 
 def _ztest_select(src: str, by: str = "") -> str:
@@ -690,3 +691,17 @@ act AS (
 SELECT act.cohort_week, act.week_offset, sizes.cohort_buyers, act.active_buyers,
        CAST(act.active_buyers AS DOUBLE) / sizes.cohort_buyers AS retention
 FROM act JOIN sizes USING (cohort_week)"""
+
+AB_TEST_SEQUENTIAL_BY_DAY_SQL = _with(GAP_SESSIONS_CTE, ARMS_CTE) + """,
+daily AS (
+  SELECT CAST(s.session_start_at AS DATE) AS date, a.ab_group, count(*) AS v, sum(s.is_converted) AS c
+  FROM fs s JOIN arms a ON s.user_id = a.customer_unique_id GROUP BY 1, 2
+),
+grid AS (SELECT d.date, g.ab_group FROM (SELECT DISTINCT date FROM daily) d, (SELECT DISTINCT ab_group FROM daily) g),
+cum AS (
+  SELECT grid.date, grid.ab_group,
+         sum(coalesce(v, 0)) OVER (PARTITION BY grid.ab_group ORDER BY grid.date) AS visitors,
+         sum(coalesce(c, 0)) OVER (PARTITION BY grid.ab_group ORDER BY grid.date) AS conversions
+  FROM grid LEFT JOIN daily USING (date, ab_group)
+),
+cum_nonzero AS (SELECT * FROM cum WHERE visitors > 0),""" + _ztest_select("cum_nonzero", by="date")

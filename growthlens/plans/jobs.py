@@ -403,6 +403,12 @@ def ab_test_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ab_ztest(summary, by=["device"])
 
 
+def ab_test_sequential_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled z-test on cumulative sessions up to each day, to see when the result stabilised."""
+    m = _marts(spark, data_dir)
+    return experiments.sequential_ztest_by_day(m.fact_sessions, m.groups)
+
+
 def conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute and relative conversion lift of test over control."""
     m = _marts(spark, data_dir)

@@ -54,6 +54,7 @@ CASES = {
     "funnel_by_channel_device": (jobs.funnel_by_channel_device, sql.FUNNEL_BY_CHANNEL_DEVICE_SQL),
     "channel_first_touch_ltv": (jobs.channel_first_touch_ltv, sql.CHANNEL_FIRST_TOUCH_LTV_SQL),
     "weekly_cohort_retention": (jobs.weekly_cohort_retention, sql.WEEKLY_COHORT_RETENTION_SQL),
+    "ab_test_sequential_by_day": (jobs.ab_test_sequential_by_day, sql.AB_TEST_SEQUENTIAL_BY_DAY_SQL),
     "sessions_to_purchase": (jobs.sessions_to_purchase, sql.SESSIONS_TO_PURCHASE_SQL),
     "dim_channels": (jobs.dim_channels, sql.DIM_CHANNELS_SQL),
     "revenue_by_state": (jobs.revenue_by_state, sql.REVENUE_BY_STATE_SQL),
