@@ -167,3 +167,14 @@ def test_weekly_cohort_retention(spark):
     got = {(r.cohort_week.isoformat(), r.week_offset): (r.cohort_buyers, r.active_buyers, r.retention)
            for r in weekly_cohort_retention(df).collect()}
     assert got == {("2024-01-01", 0): (2, 2, 1.0), ("2024-01-01", 2): (2, 1, 0.5)}
+
+
+def test_marts_do_not_depend_on_bucket_size(spark, data_root):
+    from growthlens.plans.marts import MartBuilder
+
+    def rows(bucket):
+        m = MartBuilder.from_dir(spark, f"{data_root}/sf0.001")
+        m.bucket_minutes = bucket
+        return sorted(tuple(r) for r in m.fact_orders.collect()), sorted(tuple(r) for r in m.fact_sessions.collect())
+
+    assert rows(60) == rows(15) == rows(45)
