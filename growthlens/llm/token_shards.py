@@ -1,7 +1,7 @@
 """Token ids of a corpus as raw binary shards with keyed access.
 
 A shard is two files.  ``<name>.ids`` holds nothing but token ids, document
-after document.  ``<name>.idx`` finds a document in it in constant time: a
+after document, in two bytes each where the vocabulary allows it, else in four.  ``<name>.idx`` finds a document in it in constant time: a
 minimal perfect hash maps the document's key to a slot, the slot's stored
 fingerprint tells whether the key is in the shard at all, and the slot names the
 row whose offsets bound the document's ids.
@@ -96,8 +96,9 @@ class KeyIndex:
 class ShardWriter:
     """Writes documents to one shard; memory holds one key and one offset a document."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, n_ids: int):
         self.file = f"{folder}/{uuid.uuid4().hex}"
+        self._kind = "<u2" if n_ids <= 1 << 16 else "<u4"
         self._store, path = store_of(self.file)
         self._store.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self._path, self._ids = path, self._store.open_output_stream(path + ".ids")
@@ -105,7 +106,7 @@ class ShardWriter:
         self.ends: list[int] = [0]
 
     def add(self, key: int | None, ids: bytes) -> None:
-        self._ids.write(ids)
+        self._ids.write(np.frombuffer(ids, "<u4").astype(self._kind, copy=False).tobytes())
         self.keys.append(key)
         self.ends.append(self.ends[-1] + len(ids) // 4)
 
@@ -115,14 +116,15 @@ class ShardWriter:
         keys = np.array([k or 0 for k in self.keys], "<i8")
         distinct, first = np.unique(keys[keyed], return_index=True)
         index = KeyIndex.build(distinct, np.flatnonzero(keyed)[first])
-        parts = {
+        arrays = {
             "ends": np.array(self.ends, "<i8"), "keys": keys, "keyed": keyed, "sizes": index.sizes,
             "words": index.words, "fingerprints": index.fingerprints, "rows": index.rows,
         }
-        head = json.dumps({name: [part.dtype.str, len(part)] for name, part in parts.items()}).encode()
+        parts = {name: [part.dtype.str, len(part)] for name, part in arrays.items()}
+        head = json.dumps({"ids": self._kind, "parts": parts}).encode()
         with self._store.open_output_stream(self._path + ".idx") as out:
             out.write(len(head).to_bytes(8, "little") + head)
-            for part in parts.values():
+            for part in arrays.values():
                 out.write(part.tobytes())
 
 
@@ -133,7 +135,8 @@ class Shard:
         store, path = store_of(file)
         with store.open_input_stream(path + ".idx") as source:
             head = json.loads(source.read(int.from_bytes(source.read(8), "little")))
-            part = {k: np.frombuffer(source.read(np.dtype(t).itemsize * n), t) for k, (t, n) in head.items()}
+            part = {k: np.frombuffer(source.read(np.dtype(t).itemsize * n), t) for k, (t, n) in head["parts"].items()}
+        self._kind = np.dtype(head["ids"])
         self.ends, self.keys, self.keyed = part["ends"], part["keys"], part["keyed"]
         self.index = KeyIndex(part["sizes"], part["words"], part["fingerprints"], part["rows"])
         self._ids = store.open_input_file(path + ".ids")
@@ -141,7 +144,8 @@ class Shard:
     def at(self, row: int) -> np.ndarray:
         """The ids of the document in a row."""
         start, end = int(self.ends[row]), int(self.ends[row + 1])
-        return np.frombuffer(self._ids.read_at(4 * (end - start), 4 * start), "<u4")
+        width = self._kind.itemsize
+        return np.frombuffer(self._ids.read_at(width * (end - start), width * start), self._kind).astype("<u4", copy=False)
 
     def get(self, key: int) -> np.ndarray | None:
         """The ids of the document with this key (the first of repeated ones), or None."""
@@ -173,7 +177,7 @@ def write_shards(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, partition = text_encoder(tokenizer).encode, TaskContext.get().partitionId()
+        encoder, partition = text_encoder(tokenizer), TaskContext.get().partitionId()
         shard, writer = 0, None
 
         def closed() -> pa.RecordBatch:
@@ -189,8 +193,8 @@ def write_shards(
                 if writer and (writer.ends[-1] >= max_tokens or len(writer.keys) >= max_docs):
                     yield closed()
                     writer, shard = None, shard + 1
-                writer = writer or ShardWriter(folder)
-                writer.add(key, encode(text))
+                writer = writer or ShardWriter(folder, encoder.n_ids)
+                writer.add(key, encoder.encode(text))
         if writer:
             yield closed()
 

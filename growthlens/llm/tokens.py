@@ -36,9 +36,10 @@ class TextEncoder(dict):
     ``max_pieces`` bounds the memory of the kept words; a full table starts anew.
     """
 
-    def __init__(self, path: str, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_pieces: int = 1_200_000):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
+        self.n_ids = tokenizer.get_vocab_size()
         self._normalizer, self._pre, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self._lowers = bool(self._normalizer) and self._normalizer.normalize_str(" Az") == " az"
         self._letters = _byte_letters()
