@@ -34,13 +34,13 @@ TRIGGER = 16
 TRIGGER_EVERY = 64
 #: A cell's windows start within so many bytes.
 CELL = 128
-#: Window starts of a long text that are hashed at a time.
-SECTION = 1 << 20
+#: Bytes of text that are hashed at a time.
+SECTION = 1 << 17
 _SIZES = (1, 2, 4, 8, 16, 32, 64, 128, 256)
 
 _rng = np.random.default_rng(20240229)
 _BYTES = _rng.integers(0, 2**64, 256, dtype="u8")
-_ODD = _rng.integers(0, 2**63, 32, dtype="u8") * np.uint64(2) + np.uint64(1)
+_ODD = _rng.integers(0, 2**62, 32, dtype="u8") * np.uint64(4) + np.uint64(3)
 
 
 def _mix(a: np.ndarray, b: np.ndarray, seed: int) -> np.ndarray:
@@ -49,15 +49,16 @@ def _mix(a: np.ndarray, b: np.ndarray, seed: int) -> np.ndarray:
 
 
 class Hashes:
-    """Hashes of a text's substrings of 16 and of 256 bytes, each made of the hashes of its halves."""
+    """Hashes of a text's substrings of 256 bytes, each made of the hashes of its halves, and its triggers."""
 
     def __init__(self, text: bytes):
-        self._table = _BYTES[np.frombuffer(text, "u1")]
+        table = _BYTES[np.frombuffer(text, "u1")]
         for level, size in enumerate(_SIZES[:-1]):
-            self._table = _mix(self._table[:-size], self._table[size:], 2 * level)
+            table, second = table[:-size] * _ODD[level], table[size:]
+            table += second
             if 2 * size == TRIGGER:
-                marks = self._table >> np.uint64(40) & np.uint64(TRIGGER_EVERY - 1)
-                self.triggers = np.flatnonzero(marks == 0)
+                self.triggers = np.flatnonzero(table * _ODD[31] < np.uint64(2**64 // TRIGGER_EVERY))
+        self._table = table
 
     def of(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """The hash of each [start, start + length), for lengths from 256 to 768."""
@@ -67,41 +68,64 @@ class Hashes:
         return _mix(_mix(table[starts], table[middle], 18), table[last], 20) + np.asarray(lengths).astype("u8")
 
 
-def cells(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """inner hash, outer hash, first start and number of starts of each cell of a text's windows."""
-    for at in range(0, len(text) - WINDOW + 1, SECTION):
-        inner, outer, firsts, counts = _section_cells(text[at : at + SECTION + WINDOW - 1])
-        yield inner, outer, firsts + at, counts
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _section_cells(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    windows = len(text) - WINDOW + 1
-    hashes = Hashes(text)
+def cells(texts: list[bytes]) -> Iterator[Cells]:
+    """number of the text, inner hash, outer hash, first start and number of starts of all cells.
+
+    Long texts are cut into overlapping sections, short ones are hashed together.
+    """
+    held: list[tuple[int, int, bytes]] = []
+    size = 0
+    for number, text in enumerate(texts):
+        for at in range(0, len(text) - WINDOW + 1, SECTION):
+            held.append((number, at, text[at : at + SECTION + WINDOW - 1]))
+            size += len(held[-1][2])
+            if size >= SECTION:
+                yield _cells_of(held)
+                held, size = [], 0
+    if held:
+        yield _cells_of(held)
+
+
+def _cells_of(sections: list[tuple[int, int, bytes]]) -> Cells:
+    """The cells of sections (number of the text, place in it, bytes), each at least a window long."""
+    numbers, places = (np.array([s[n] for s in sections], "i8") for n in (0, 1))
+    ends = np.cumsum([len(s[2]) for s in sections])
+    begins = np.append(0, ends[:-1])
+    last = ends - WINDOW  # the last window's start in each section
+    hashes = Hashes(b"".join(s[2] for s in sections))
     triggers = hashes.triggers
-    reach = WINDOW - TRIGGER  # a trigger counts for the windows that hold it whole
-    before = np.append(-1, triggers[:-1]) if len(triggers) else triggers
-    inner, outer, firsts, counts = [], [], [], []
-    for step in range(-(-reach // CELL)):
-        # Starts from ``low`` to ``high`` lie between ``CELL * step`` and ``CELL * (step + 1)`` bytes before the trigger.
-        high = np.minimum(triggers - CELL * step, windows - 1)
-        low = np.maximum(np.maximum(before + 1, triggers - CELL * (step + 1) + 1), 0)
-        real = (low <= high) & (triggers >= CELL * step)
-        t, low, high = triggers[real], low[real], high[real]
-        # What all windows of such a cell share, whichever of its starts a document has.
-        shared = hashes.of(t - CELL * step, WINDOW - CELL + 1)
-        inner.append(shared + np.uint64(step))
-        outer.append(_mix(hashes.of(low, high - low + WINDOW), (t - low).astype("u8"), 22))
-        firsts.append(low)
-        counts.append(high - low + 1)
-    # Windows that hold no trigger stand for themselves.
-    starts = np.arange(windows)
-    following = np.append(triggers, len(text) + WINDOW)[np.searchsorted(triggers, starts)]
-    bare = starts[following - starts >= CELL * -(-reach // CELL)]
-    own = hashes.of(bare, WINDOW) if len(bare) else np.zeros(0, "u8")
-    return (
-        np.concatenate([*inner, own]), np.concatenate([*outer, own]),
-        np.concatenate([*firsts, bare]), np.concatenate([*counts, np.ones(len(bare), "i8")]),
-    )
+    own = np.searchsorted(begins, triggers, side="right") - 1
+    whole = triggers + TRIGGER <= ends[own]
+    triggers, own = triggers[whole], own[whole]
+
+    steps = (WINDOW - TRIGGER) // CELL  # a trigger counts for the windows that start up to so many cells before it
+    after = np.maximum(np.append(0, triggers[:-1] + 1)[: len(triggers)], begins[own])
+    found: list[Cells] = []
+    for step in range(steps):
+        high = np.minimum(triggers - CELL * step, last[own])
+        low = np.maximum(after, triggers - CELL * (step + 1) + 1)
+        real = low <= high
+        t, low, high, section = triggers[real], low[real], high[real], own[real]
+        # What all windows of such a cell share, whichever of its starts a text has.
+        inner = hashes.of(t - CELL * step, WINDOW - CELL + 1) + np.uint64(step)
+        outer = _mix(hashes.of(low, high - low + WINDOW), (t - low).astype("u8"), 22)
+        found.append((section, inner, outer, low, high - low + 1))
+
+    # Windows that start further before the next trigger, or the end, stand for themselves.
+    marks, section = np.append(triggers, ends - 1), np.append(own, np.arange(len(ends)))
+    order = np.lexsort((marks, section))
+    marks, section = marks[order], section[order]
+    low = np.maximum(np.append(0, marks[:-1] + 1), begins[section])
+    counts = np.maximum(np.minimum(marks - CELL * steps, last[section]) - low + 1, 0)
+    alone = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    hashed = hashes.of(alone, WINDOW)
+    found.append((np.repeat(section, counts), hashed, hashed, alone, np.ones(len(alone), "i8")))
+
+    section, inner, outer, firsts, starts = map(np.concatenate, zip(*found))
+    return numbers[section], inner, outer, firsts - begins[section] + places[section], starts
 
 
 def window_hashes(text: bytes, first: int, count: int) -> np.ndarray:
@@ -118,16 +142,11 @@ def _cells(rows: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            parts = [[], [], [], [], []]
-            for row, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                for inner, outer, firsts, counts in cells(text):
-                    for part, new in zip(parts, (inner, outer, np.full(len(inner), row, "i8"), firsts, counts)):
-                        part.append(new)
-            if parts[0]:
-                inner, outer, row, firsts, counts = map(np.concatenate, parts)
+            rows = batch.column(0).to_numpy()
+            for number, inner, outer, firsts, starts in cells(utf8(batch.column(1))):
+                places = [pa.array(rows[number]), pa.array(firsts.astype("i4")), pa.array(starts.astype("i4"))]
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(inner), _signed(outer), pa.array(row), pa.array(firsts.astype("i4")), pa.array(counts.astype("i4"))],
-                    ["inner", "outer", "row", "first", "starts"],
+                    [_signed(inner), _signed(outer), *places], ["inner", "outer", "row", "first", "starts"]
                 )
 
     return rows.select("row", "text").mapInArrow(parse, "inner long, outer long, row long, first int, starts int")

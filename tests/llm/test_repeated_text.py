@@ -44,13 +44,13 @@ def test_equals_brute_force(spark):
 
 
 def test_long_texts_are_hashed_in_sections(monkeypatch):
-    text = (prose(3, 900) + "x" * 900).encode()
+    texts = [(prose(3, 900) + "x" * 900).encode(), b"short", prose(4, 90).encode(), b"y" * 400, b"z" * 401]
     monkeypatch.setattr(repeated_text, "SECTION", 1000)
     covered = Counter()
-    for _, _, firsts, counts in repeated_text.cells(text):
-        for first, count in zip(firsts.tolist(), counts.tolist()):
-            covered.update(range(first, first + count))
-    assert covered == Counter(range(len(text) - WINDOW + 1))
+    for numbers, _, _, firsts, counts in repeated_text.cells(texts):
+        for number, first, count in zip(numbers.tolist(), firsts.tolist(), counts.tolist()):
+            covered.update((number, at) for at in range(first, first + count))
+    assert covered == Counter((n, at) for n, text in enumerate(texts) for at in range(len(text) - WINDOW + 1))
 
 
 def test_empty_table(spark):
