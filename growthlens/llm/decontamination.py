@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.arrow import slices, utf8
-from growthlens.llm.storage import read_table, stored
+from growthlens.llm.storage import read_table, shuffled, stored
 
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
@@ -170,7 +170,7 @@ def judged(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, unchanged.  Rows without a doc_id are kept."""
     bad = judged(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("__bad_id")).distinct()
-    return docs.join(stored(bad, "contaminated"), F.col("doc_id") == F.col("__bad_id"), "left_anti")
+    return docs.join(shuffled(stored(bad, "contaminated")), F.col("doc_id") == F.col("__bad_id"), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.arrow import slices, utf8
-from growthlens.llm.storage import read_table, stored
+from growthlens.llm.storage import read_table, shuffled, stored
 
 LEADING_WORDS = 2
 FIELDS = 8
@@ -127,7 +127,7 @@ def without_boilerplate(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, dro
     """
     found = stored(boilerplate_lines(docs, min_documents), "boilerplate")
     found = found.select(F.col("doc_id").alias("__line_id"), F.col("lines").alias("__lines"))
-    joined = docs.join(found, F.col("doc_id") == F.col("__line_id"), "left")
+    joined = docs.join(shuffled(found), F.col("doc_id") == F.col("__line_id"), "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, n: ~F.array_contains("__lines", n))
     text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     changed = {"text": text}

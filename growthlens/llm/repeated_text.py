@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.arrow import slices, utf8
-from growthlens.llm.storage import read_table, stored
+from growthlens.llm.storage import read_table, shuffled, stored
 
 WINDOW = 400
 TRIGGER = 16
@@ -171,7 +171,7 @@ def _windows(rows: DataFrame, open_cells: DataFrame) -> DataFrame:
                 columns = [_signed(np.concatenate(hashes)), *(pa.array(np.concatenate(x)) for x in (owners, starts, copies))]
                 yield pa.RecordBatch.from_arrays(columns, ["hash", "row", "start", "copies"])
 
-    texts = rows.select("row", "text").join(packed, "row")
+    texts = rows.select("row", "text").join(shuffled(packed), "row")
     return texts.mapInArrow(expand, "hash long, row long, start int, copies long")
 
 
@@ -236,7 +236,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    return rows.join(shuffled(spans), "row", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.arrow import slices, utf8
 from growthlens.llm.components import components
-from growthlens.llm.storage import read_table, stored
+from growthlens.llm.storage import read_table, shuffled, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -214,7 +214,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicates(docs)
     later = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("__later_id")).distinct()
-    return docs.join(stored(later, "simhash-later"), F.col("doc_id") == F.col("__later_id"), "left_anti")
+    return docs.join(shuffled(stored(later, "simhash-later")), F.col("doc_id") == F.col("__later_id"), "left_anti")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df``, a list of documents that grows with the corpus, to be joined by a shuffle however short it is now."""
+    return df.hint("merge")
+
+
 def store_of(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """File system and path of an address, for tasks that read or write files themselves."""
     return pyarrow.fs.FileSystem.from_uri(address)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,36 +119,55 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     return weights, bias
 
 
+class Scorer:
+    """Scores texts with a fitted model; holds one weight for every feature number."""
+
+    def __init__(self, features: np.ndarray, weights: np.ndarray, bias: float):
+        self._weights, self._bias = np.zeros(1 << FEATURE_BITS, "f4"), bias
+        self._weights[features] = weights
+
+    def score(self, text: bytes) -> float:
+        found = features_of(text)
+        weighted = np.unique(found[self._weights[found] != 0])
+        total = self._bias + float(self._weights[weighted].sum(dtype="f8"))
+        return 1 / (1 + math.exp(-max(-35.0, min(35.0, total))))
+
+
+def _fitted(docs: DataFrame, labels: DataFrame, fit_rows: int) -> Broadcast:
+    """Arguments for ``Scorer``; only the few weights that are not 0 are sent."""
+    weights, bias = fit_toxicity(docs, labels, fit_rows)
+    kept = np.flatnonzero(weights).astype("i4")
+    return docs.sparkSession.sparkContext.broadcast((kept, weights[kept], bias))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """doc_id and score (0 to 1) of every text; null and empty texts get the score of a text without features.
 
     Only the text is scored.  Repeated rows get equal scores.  Without any usable
     label all scores are near 0.
     """
-    weights, bias = fit_toxicity(docs, labels, fit_rows)
-    kept = np.flatnonzero(weights).astype("i4")
-    sent = docs.sparkSession.sparkContext.broadcast((kept, weights[kept]))
+    model = _fitted(docs, labels, fit_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << FEATURE_BITS, "f4")
-        table[sent.value[0]] = sent.value[1]
+        scorer = Scorer(*model.value)
         for batch in slices(batches):
-            scores = []
-            for text in utf8(batch.column(1)):
-                found = features_of(text)
-                weighted = np.unique(found[table[found] != 0])
-                total = bias + float(table[weighted].sum(dtype="f8"))
-                scores.append(1 / (1 + math.exp(-max(-35.0, min(35.0, total)))))
+            scores = [scorer.score(text) for text in utf8(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score below 0.5, unchanged.  Rows without a doc_id are kept."""
-    bad = score_toxicity(docs, labels).filter("score >= 0.5").select(F.col("doc_id").alias("__toxic_id")).distinct()
-    return docs.join(stored(bad, "toxic"), F.col("doc_id") == F.col("__toxic_id"), "left_anti")
+def without_toxic(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5, unchanged, in one pass over the table."""
+    model, text = _fitted(docs, labels, fit_rows), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(*model.value)
+        for batch in slices(batches):
+            yield batch.filter(pa.array([scorer.score(t) < 0.5 for t in utf8(batch.column(text))], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

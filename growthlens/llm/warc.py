@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.arrow import slices, utf8
-from growthlens.llm.storage import new_folder, read_table, store_of, stored
+from growthlens.llm.storage import new_folder, read_table, shuffled, store_of, stored
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
@@ -76,7 +76,7 @@ def with_first_page(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     first = stored(first.select(F.col("digest").alias("__digest"), "first"), "warc-payloads")
     same = (F.col("digest") == F.col("__digest")) & (F.length("payload") >= min_revisit_bytes)
     other = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    return rows.join(first, same, "left").select("page_id", "url", "payload", "digest", other.alias("refers_to"))
+    return rows.join(shuffled(first), same, "left").select("page_id", "url", "payload", "digest", other.alias("refers_to"))
 
 
 def write_archives(
