@@ -177,7 +177,7 @@ def write_shards(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = text_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, partition = text_encoder(tokenizer, 1_200_000), TaskContext.get().partitionId()
         shard, writer = 0, None
 
         def closed() -> pa.RecordBatch:

@@ -36,7 +36,7 @@ class TextEncoder(dict):
     ``max_pieces`` bounds the memory of the kept words; a full table starts anew.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_200_000):
+    def __init__(self, path: str, max_pieces: int = 500_000):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self.n_ids = tokenizer.get_vocab_size()
@@ -73,9 +73,9 @@ class TextEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, max_pieces: int = 500_000) -> TextEncoder:
     """The worker process's encoder for a tokenizer file, kept from task to task."""
-    return TextEncoder(path)
+    return TextEncoder(path, max_pieces)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
