@@ -119,25 +119,13 @@ def funnel_by_channel_device(sessions: DataFrame) -> DataFrame:
     )
 
 
-def sessions_to_purchase(sessions: DataFrame) -> DataFrame:
-    """Per buyer: the position of their first converted session in (start, session_id) order.
-
-    Position = 1 + number of the user's sessions ordered before the first
-    converted one.  Computed with two grouped aggregates and one equi-join
-    (no per-user window), so a user with very many sessions stays cheap.
-    """
-    first_conv = (
-        sessions.where(F.col("is_converted") == 1)
-        .groupBy("user_id")
-        .agg(F.min(F.struct("session_start_at", "session_id")).alias("_fc"))
-    )
-    before = (
-        sessions.select("user_id", F.struct("session_start_at", "session_id").alias("_k"))
-        .join(first_conv, "user_id")
+def sessions_to_purchase(numbered: DataFrame) -> DataFrame:
+    """Per buyer: the number of their first converted session, from sessions with ``session_index``."""
+    return (
+        numbered.where(F.col("is_converted") == 1)
         .groupBy("user_id")
-        .agg(F.count_if(F.col("_k") < F.col("_fc")).alias("_before"))
+        .agg(F.min("session_index").cast("long").alias("sessions_to_purchase"))
     )
-    return before.select("user_id", (F.col("_before") + 1).cast("long").alias("sessions_to_purchase"))
 
 
 def dim_channels(orders: DataFrame, daily: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.rules import money
+from growthlens.functions.timeexpr import epoch_second
 from growthlens.operators.asof import asof_latest
 from growthlens.operators.staging import delivered_orders
 
@@ -70,26 +71,24 @@ def _session_payload(sessions: DataFrame) -> DataFrame:
     return sessions.select("session_id", "user_id", "session_start_at", "session_end_at", "traffic_source", "device")
 
 
-def match_orders_to_sessions(orders: DataFrame, sessions: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """Each order with the latest-starting session of its person that contains the purchase time.
+def match_orders_to_sessions(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each order with the session of its person that contains the purchase time, as struct ``_s`` (or NULL).
 
     Both ends are inclusive.  The session need not be converted.  Sessions of
-    one person must not overlap (gap sessions never do), so the containing
-    session, if any, is the latest one starting at or before the purchase.
+    one person must not overlap (gap sessions never do).  A session is listed
+    under every hour it touches, so an order meets only the one or two sessions
+    of its person's hour, and a person with very many orders is split by hour.
     """
-    m = asof_latest(
-        orders,
-        _session_payload(sessions),
-        left_key="customer_unique_id",
-        right_key="user_id",
-        left_time="purchase_at",
-        right_time="session_start_at",
-        right_tiebreak="session_id",
-        match_name="_s",
-        bucket_minutes=bucket_minutes,
+    hour = F.floor(epoch_second("session_start_at") / 3600), F.floor(epoch_second("session_end_at") / 3600)
+    listed = _session_payload(sessions).select(
+        F.col("user_id").alias("_user"), F.explode(F.sequence(*hour)).alias("_hour"), F.struct("*").alias("_s")
     )
-    contained = F.col("_s.session_end_at") >= F.col("purchase_at")
-    return m.withColumn("_s", F.when(contained, F.col("_s")))
+    same = (
+        (F.col("customer_unique_id") == F.col("_user"))
+        & (F.floor(epoch_second("purchase_at") / 3600) == F.col("_hour"))
+        & F.col("purchase_at").between(F.col("_s.session_start_at"), F.col("_s.session_end_at"))
+    )
+    return orders.join(listed, same, "left").drop("_user", "_hour")
 
 
 def fact_orders(
@@ -97,7 +96,6 @@ def fact_orders(
     customers: DataFrame,
     items: DataFrame,
     sessions: DataFrame,
-    bucket_minutes: int = 60,
 ) -> DataFrame:
     """The order mart: one row per delivered order whose account is among ``customers``.
 
@@ -106,7 +104,7 @@ def fact_orders(
     'Direct/Unknown' source and 'Unknown' device.
     """
     base = orders_with_revenue(orders, customers, items)
-    m = match_orders_to_sessions(base, sessions, bucket_minutes)
+    m = match_orders_to_sessions(base, sessions)
     return m.select(
         "order_id",
         "customer_id",

@@ -235,18 +235,18 @@ def build_sessions(events: DataFrame, session_key: str = "gap", gap_minutes: int
     raise ValueError(f"session_key must be 'gap' or 'source', not {session_key!r}")
 
 
-def session_stage_flags(tagged: DataFrame) -> DataFrame:
+def session_stage_flags(numbered: DataFrame) -> DataFrame:
     """Per gap session: 0/1 flags for cart, checkout and purchase events, and the number of orders."""
-    et = F.col("event_type")
 
-    def flag(kind: str):
-        return F.max(F.when(et == kind, 1).otherwise(0)).cast("int")
+    def flag(count: str):
+        return F.when(F.col(count) > 0, 1).otherwise(0).cast("int")
 
-    return tagged.groupBy("session_id").agg(
-        flag("add_to_cart").alias("has_cart"),
-        flag("checkout_start").alias("has_checkout"),
-        flag("order_placed").alias("has_purchase"),
-        F.count_if(et == "order_placed").alias("orders"),
+    return numbered.select(
+        "session_id",
+        flag("add_to_carts").alias("has_cart"),
+        flag("checkouts").alias("has_checkout"),
+        flag("orders").alias("has_purchase"),
+        "orders",
     )
 
 

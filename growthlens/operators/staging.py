@@ -100,7 +100,7 @@ def stage_spend(raw_spend: DataFrame) -> DataFrame:
     return raw_spend.select(
         F.col("date").alias("spend_date"),
         F.col("source").alias("channel"),
-        money("cost").alias("cost"),
+        money("cost", 12).alias("cost"),
         F.col("sessions").cast("int").alias("reported_sessions"),
     )
 

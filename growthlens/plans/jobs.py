@@ -226,7 +226,7 @@ def events_with_session_first_touch(spark: SparkSession, data_dir: str) -> DataF
 
 def session_stage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gap session: cart, checkout and purchase flags and the number of orders."""
-    return sessions.session_stage_flags(_marts(spark, data_dir).tagged_events)
+    return sessions.session_stage_flags(_marts(spark, data_dir).numbered_sessions)
 
 
 def daily_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def funnel_by_channel_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer: sessions up to and including the first converted one."""
-    return analytics.sessions_to_purchase(_marts(spark, data_dir).fact_sessions)
+    return analytics.sessions_to_purchase(_marts(spark, data_dir).numbered_sessions)
 
 
 def engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,17 +61,22 @@ class MartBuilder:
     def tagged_events(self) -> DataFrame:
         return sessions.tag_sessions(self.events, bucket_minutes=self.bucket_minutes)
 
+    @cached_property
+    def numbered_sessions(self) -> DataFrame:
+        """The session mart's rows with each session's number for its user."""
+        return sessions.numbered_sessions(self.events, bucket_minutes=self.bucket_minutes)
+
     @cached_property
     def fact_sessions(self) -> DataFrame:
         return sessions.fact_sessions(self.events, bucket_minutes=self.bucket_minutes)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return orders.fact_orders(self.orders, self.customers, self.items, self.fact_sessions, self.bucket_minutes)
+        return orders.fact_orders(self.orders, self.customers, self.items, self.fact_sessions)
 
     @cached_property
     def fact_orders_all_accounts(self) -> DataFrame:
-        return orders.fact_orders(self.orders, self.all_customers, self.items, self.fact_sessions, self.bucket_minutes)
+        return orders.fact_orders(self.orders, self.all_customers, self.items, self.fact_sessions)
 
     @cached_property
     def dim_customers(self) -> DataFrame:

@@ -1,15 +1,19 @@
 """Stored tables: catalog tables backed by files at a known location.
 
-Marts are written with ``mode("overwrite")`` to ``<root>/<name>`` and registered
-in the session catalog under ``name``.  An explicit location keeps a rebuild
-working from a fresh session whose catalog does not know the earlier table.
+Each build of a table gets a new folder under ``<root>/<name>``, and the session
+catalog's table ``name`` points to the latest complete one.  ``_builds`` beside
+them lists the builds, for sessions whose catalog does not know the table.
 The root defaults to the session's warehouse folder, which on a cluster is
 shared storage.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -20,31 +24,38 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{name}"
 
 
-def save_table(
-    df: DataFrame,
-    name: str,
-    root: str | None = None,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Fully replace table ``name`` with the rows of ``df`` and return the stored table.
+_BUILDS = "name string, finished long, path string"
+
+
+def save_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Store the rows of ``df`` as the new build of table ``name`` and return the stored rows.
 
-    The returned DataFrame reads the stored files, so later steps start from the
-    table instead of recomputing its lineage.
+    Every build has a folder of its own, and the table is switched to it once it
+    is complete.  So a build that stops midway leaves the old table in place, and
+    results that read an earlier build stay readable.
     """
     spark = df.sparkSession
-    path = table_location(spark, name, root)
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    location = table_location(spark, name, root)
+    path = f"{location}/build-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    build = spark.createDataFrame([(name, time.time_ns(), path)], _BUILDS)
+    build.coalesce(1).write.mode("append").json(f"{location}/_builds")
+    point_table(spark, name, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the catalog table ``name`` read the Parquet files at ``path``; no files are removed."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """A stored table by catalog name, or from its location when this session's catalog lacks it."""
+    """A stored table by catalog name, or its latest build when this session's catalog lacks it."""
     if spark.catalog.tableExists(name):
         return spark.table(name)
-    return spark.read.parquet(table_location(spark, name, root))
+    builds = spark.read.schema(_BUILDS).json(f"{table_location(spark, name, root)}/_builds")
+    return spark.read.parquet(builds.orderBy(F.desc("finished")).first()["path"])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

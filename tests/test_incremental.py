@@ -9,6 +9,7 @@ from growthlens import schemas
 from growthlens.operators import sessions
 from growthlens.plans.incremental import CustomerDimensionUpsert, IncrementalDailyMarketing, IncrementalSessions
 from growthlens.plans.marts import MartBuilder
+from growthlens.sources.tables import point_table
 from tests.conftest import ts
 from tests.util import ev, events
 
@@ -93,3 +94,16 @@ def test_customer_upsert_moves_snapshot_and_kept_account(spark, scratch):
     assert _rows(up.mart()) == _rows(MartBuilder(raw).dim_customers)
     p1 = [r for r in up.mart().collect() if r.customer_unique_id == "p1"][0]
     assert (p1.customer_id, p1.total_orders, p1.ab_group) == ("c9", 1, "test")
+
+
+def test_a_stop_before_the_table_switch_is_repaired_by_the_replay(spark, scratch):
+    state = _state(scratch)
+    first = [ev("a1", ts("2024-01-01 10:00:00"), "u1")]
+    second = [ev("a2", ts("2024-01-02 10:00:00"), "u1")]
+    inc = IncrementalSessions(spark, "repaired_sessions", state)
+    inc.process("1", events(spark, first))
+    inc.process("2", events(spark, second))
+    point_table(spark, "repaired_sessions", inc._mart_path(1))  # as a stop right after the second commit leaves it
+    assert spark.table("repaired_sessions").count() == 1
+    IncrementalSessions(spark, "repaired_sessions", state).process("2", events(spark, second))
+    assert _rows(spark.table("repaired_sessions")) == _rows(sessions.fact_sessions(events(spark, first + second)))

@@ -70,3 +70,21 @@ def test_save_table_replaces_and_survives_a_new_catalog(spark, scratch):
     assert spark.table("t_replace").count() == 2
     spark.sql("DROP TABLE t_replace")
     assert read_table(spark, "t_replace", root=f"{scratch}/tables").count() == 2
+
+
+def test_earlier_results_stay_readable_after_a_rebuild(spark, scratch):
+    first = save_table(spark.range(3), "t_rebuilt", root=f"{scratch}/tables")
+    save_table(spark.range(5), "t_rebuilt", root=f"{scratch}/tables")
+    assert first.count() == 3 and spark.table("t_rebuilt").count() == 5
+
+
+def test_text_survives_export_and_ingest(spark, scratch):
+    texts = [" lead", "trail ", 'a "quoted" word', "back\\slash", "two\nlines", "semi;comma,", '"', None]
+    rows = [(n, t, datetime.datetime(2017, 3, 12, 2, 30, n)) for n, t in enumerate(texts)]  # an hour New York skips
+    df = spark.createDataFrame(rows, "n int, text string, at timestamp_ntz")
+    export_csv({"texts.csv": df}, f"{scratch}/texts_out")
+    back = read_csv(spark, f"{scratch}/texts_out/texts.csv", df.schema)
+    assert sorted(map(tuple, back.collect())) == rows
+    report = ingest_directory(spark, f"{scratch}/texts_out", root=f"{scratch}/ingested").collect()
+    assert [tuple(r) for r in report] == [("TEXTS", len(rows))]
+    assert sorted(map(tuple, spark.table("TEXTS").collect())) == rows

@@ -32,3 +32,10 @@ def test_scans_prune_columns_and_push_filters(spark, data_root):
     plan = _plan(ev)
     assert "ReadSchema: struct<event_type:string>" in plan
     assert "IsNotNull(event_type)" in plan
+
+
+def test_session_reports_and_orders_read_their_tables_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for job in (jobs.sessions_to_purchase, jobs.session_stage_flags):
+        assert _plan(job(spark, d)).count("FileScan") == 1
+    assert _plan(MartBuilder.from_dir(spark, d).fact_orders).count("shop_orders.parquet") == 1

@@ -123,7 +123,7 @@ def test_session_ids_are_hash_of_user_and_number(spark):
 
 
 def test_stage_flags(spark):
-    flags = as_dicts(sessions.session_stage_flags(sessions.tag_sessions(events(spark, EDGE_ROWS))), "session_id")
+    flags = as_dicts(sessions.session_stage_flags(sessions.numbered_sessions(events(spark, EDGE_ROWS))), "session_id")
     f = flags[_sid("u1", 2)]
     assert (f["has_cart"], f["has_checkout"], f["has_purchase"], f["orders"]) == (0, 1, 1, 1)
 

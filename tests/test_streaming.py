@@ -62,3 +62,15 @@ def test_event_dedupe_stream(spark, scratch):
         start_dedupe(read_event_stream(spark, f"{root}/source/*"), f"{root}/sink", f"{root}/cp").awaitTermination()
     got = spark.read.schema(schemas.WEB_EVENTS).parquet(f"{root}/sink")
     assert sorted(r.event_id for r in got.collect()) == ["e1", "e2", "e3", "e4", "e5"]
+
+
+def test_a_flush_does_not_end_the_closed_session_sink(spark, scratch):
+    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    stream = SessionStream(spark, state_dir=f"{root}/state")
+    later = [ev("f1", ts("2024-02-01 10:00:00"), "u7"), ev("f2", ts("2024-02-20 10:00:00"), "u8")]
+    for part, chunk in enumerate((ROWS, later)):
+        _write(spark, chunk, f"{root}/source/p{part}")
+        stream.start(read_event_stream(spark, f"{root}/source/*"), checkpoint=f"{root}/cp").awaitTermination()
+        stream.flush(f"flush-{part}")
+    full = sessions.fact_sessions(events(spark, ROWS + later))
+    assert _rows(stream.closed_sessions()) == _rows(full.drop("session_id"))
