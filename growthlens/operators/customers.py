@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.rules import customer_segment
-from growthlens.functions.timeexpr import day_gap
+from growthlens.functions.timeexpr import day_gap, day_of, month_of
 from growthlens.operators.orders import resolve_order_persons
 
 DIM_COLUMNS = [
@@ -75,3 +75,47 @@ def dim_customers(
         .withColumn("ab_group", F.coalesce(F.col("_arm"), F.lit(DEFAULT_ARM)))
     )
     return dim.select(*DIM_COLUMNS)
+
+
+def segment_migration(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """People per month by their segment at the previous month's end and at this month's end.
+
+    Counts delivered orders of every account in ``customers``.  'New' is who
+    ordered for the first time in the month.  Orders are first summed per person
+    and month; each such row then stands for the months up to the next one.
+    """
+    monthly = (
+        resolve_order_persons(orders, customers)
+        .where(F.col("purchase_at").isNotNull())
+        .groupBy("customer_unique_id", month_of("purchase_at").alias("_since"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max(day_of("purchase_at")).alias("_last"))
+    )
+    w = Window.partitionBy("customer_unique_id").orderBy("_since")
+    states = monthly.select(
+        "_since",
+        "_last",
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_total"),
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_total_before"),
+        F.lag("_last").over(w).alias("_last_before"),
+        F.add_months(F.lead("_since").over(w), -1).alias("_until"),
+    )
+    # The latest month is a single row, so broadcasting it is bounded whatever the data size.
+    latest = F.broadcast(snapshot_time(orders).select(month_of("snapshot_at").alias("_latest")))
+    months = states.crossJoin(latest).withColumn(
+        "month", F.explode(F.expr("sequence(_since, coalesce(_until, _latest), interval 1 month)"))
+    )
+    month_start, month_end = F.col("month"), F.last_day("month")
+    previous_end = F.date_sub(month_start, 1)
+    changed = month_start == F.col("_since")
+    before = F.when(
+        changed, customer_segment(F.datediff(previous_end, "_last_before"), "_total_before")
+    ).otherwise(customer_segment(F.datediff(previous_end, "_last"), "_total"))
+    return (
+        months.select(
+            "month",
+            F.when(changed & F.col("_last_before").isNull(), "New").otherwise(before).alias("from_segment"),
+            customer_segment(F.datediff(month_end, "_last"), "_total").alias("to_segment"),
+        )
+        .groupBy("month", "from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("people"))
+    )

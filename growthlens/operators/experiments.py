@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.keys import hash_arm
-from growthlens.functions.stats import pooled_z_test
+from growthlens.functions.stats import normal_two_sided_p, pooled_z_test
 
 CONTROL, TEST = "control", "test"
 ZTEST_COLUMNS = [
@@ -22,6 +22,10 @@ ZTEST_COLUMNS = [
     "significant",
 ]
 
+# Standard normal quantiles for a two-sided level of 0.05 and a power of 0.8.
+Z_LEVEL = 1.959963984540054
+Z_POWER = 0.8416212335729143
+
 
 def assign_ab_groups(events: DataFrame) -> DataFrame:
     """Every distinct non-null visitor id with a deterministic arm from the MD5 of the id."""
@@ -93,6 +97,78 @@ def conversion_lift(summary: DataFrame) -> DataFrame:
     )
 
 
+def required_sessions(summary: DataFrame, lift: float = 0.004) -> DataFrame:
+    """Sessions each arm needs to find an absolute conversion ``lift`` over control in four tests out of five.
+
+    For the pooled two-sided test at level 0.05.  No row without control sessions;
+    NULL sessions if the lifted rate would exceed 1.
+    """
+    if lift <= 0:
+        raise ValueError(f"lift must be above 0, not {lift}")
+    a, b = F.col("control_rate"), F.col("target_rate")
+    m = (a + b) / 2
+    spread = Z_LEVEL * F.sqrt(2 * m * (1 - m)) + Z_POWER * F.sqrt(a * (1 - a) + b * (1 - b))
+    return (
+        summary.where(F.col("ab_group") == CONTROL)
+        .select(
+            F.col("visitors").alias("control_visitors"),
+            F.col("conversion_rate").alias("control_rate"),
+            F.lit(float(lift)).alias("lift"),
+            (F.col("conversion_rate") + F.lit(float(lift))).alias("target_rate"),
+        )
+        .withColumn("sessions_per_arm", F.when(b <= 1, F.ceil(spread * spread / (lift * lift))).cast("long"))
+    )
+
+
+def revenue_test(groups: DataFrame, orders: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Test whether revenue per person differs between the arms, people without orders included.
+
+    ``orders`` give ``customer_unique_id`` and ``revenue``.  The two-sample z-test
+    uses each arm's own variance.  One row if the arms are exactly 'control' and 'test'.
+    """
+    spent = orders.groupBy("customer_unique_id").agg(F.sum("revenue").alias("_spent"))
+    people = groups.join(spent, "customer_unique_id", "left").select(
+        "ab_group", F.coalesce("_spent", F.lit(0)).cast("decimal(30,2)").alias("_spent")
+    )
+    arms = people.groupBy("ab_group").agg(
+        F.count(F.lit(1)).alias("people"),
+        F.sum("_spent").cast("double").alias("total"),
+        F.var_samp(F.col("_spent").cast("double")).alias("variance"),
+    )
+
+    def of(kind: str, c: str) -> Column:
+        return F.max(F.when(F.col("ab_group") == kind, F.col(c)))
+
+    row = arms.agg(
+        *[of(kind, c).alias(f"{kind}_{c}") for kind in (CONTROL, TEST) for c in ("people", "total", "variance")],
+        F.count(F.lit(1)).alias("_arms"),
+    ).where((F.col("_arms") == 2) & F.col("control_people").isNotNull() & F.col("test_people").isNotNull())
+    std_error = F.sqrt(F.col("control_variance") / F.col("control_people") + F.col("test_variance") / F.col("test_people"))
+    return (
+        row.select(
+            "control_people",
+            "test_people",
+            (F.col("control_total") / F.col("control_people")).alias("control_revenue_per_person"),
+            (F.col("test_total") / F.col("test_people")).alias("test_revenue_per_person"),
+            std_error.alias("std_error"),
+        )
+        .withColumn("difference", F.col("test_revenue_per_person") - F.col("control_revenue_per_person"))
+        .withColumn("z_score", F.when(F.col("std_error") > 0, F.col("difference") / F.col("std_error")))
+        .withColumn("p_value", normal_two_sided_p(F.col("z_score")))
+        .select(
+            "control_people",
+            "test_people",
+            "control_revenue_per_person",
+            "test_revenue_per_person",
+            "difference",
+            "std_error",
+            "z_score",
+            "p_value",
+            F.coalesce(F.col("p_value") < alpha, F.lit(False)).alias("significant"),
+        )
+    )
+
+
 def arm_shares(groups_raw: DataFrame) -> DataFrame:
     """Assignment rows and share per arm (rows as stored, repeated rows included)."""
     g = groups_raw.where(F.col("ab_group").isNotNull()).groupBy("ab_group").agg(F.count(F.lit(1)).alias("assignments"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.rules import money
-from growthlens.functions.timeexpr import epoch_second
+from growthlens.functions.timeexpr import day_gap, epoch_second
 from growthlens.operators.asof import asof_latest
 from growthlens.operators.staging import delivered_orders
 
@@ -210,3 +210,32 @@ def orders_with_customers(orders: DataFrame, all_customers: DataFrame) -> DataFr
         .join(all_customers.select("customer_id", "customer_unique_id", "city", "state"), "customer_id", "left")
         .select("order_id", "customer_id", "purchase_at", "customer_unique_id", "city", "state")
     )
+
+
+def delivery_performance(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Late deliveries, delivery days and freight of delivered orders per customer state.
+
+    Orders without purchase, delivery or estimated time are left out; orders of
+    unknown accounts form the NULL state.  Days are calendar days, so delivery on
+    the estimated date is on time.  A repeated order line counts once.
+    """
+    lines = items.groupBy("order_id", "order_item_id").agg(F.max(money("freight_value")).alias("_freight"))
+    freight = lines.groupBy("order_id").agg(F.sum("_freight").alias("_freight"))
+    late_days = day_gap("estimated_delivery_at", "delivered_customer_at")
+    late = F.col("_late_days") > 0
+    return (
+        delivered_orders(orders)
+        .dropna(subset=["purchase_at", "delivered_customer_at", "estimated_delivery_at"])
+        .select("order_id", "customer_id", late_days.alias("_late_days"), day_gap("purchase_at", "delivered_customer_at").alias("_days"))
+        .join(freight, "order_id", "left")
+        .join(customers.select("customer_id", "state"), "customer_id", "left")
+        .groupBy("state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(late).alias("late_orders"),
+            (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+            F.avg("_days").alias("avg_delivery_days"),
+            F.avg(F.when(late, F.col("_late_days"))).alias("avg_late_days"),
+            F.coalesce(F.sum("_freight"), F.lit(0)).cast("decimal(30,2)").alias("freight"),
+        )
+    )

@@ -87,6 +87,21 @@ def null_count_report(raw: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [null_counts(df, name) for name, df in raw.items()])
 
 
+KINDS = {"decimal": "decimal", "int": "integer", "date": "date", "timestamp_ntz": "timestamp"}
+
+
+def column_dictionary(relations: dict[str, DataFrame]) -> DataFrame:
+    """Every column of every relation with its kind of value, the relation's rows and the column's NULLs."""
+
+    def described(df: DataFrame, name: str) -> DataFrame:
+        kinds = [F.lit(x) for c, t in df.dtypes for x in (c, KINDS.get(t.split("(")[0], "text"))]
+        return null_counts(df, name).select(
+            "relation", "column_name", F.create_map(*kinds)[F.col("column_name")].alias("kind"), "total_rows", "null_rows"
+        )
+
+    return reduce(DataFrame.unionByName, [described(df, name) for name, df in relations.items()])
+
+
 def event_rejections(events: DataFrame) -> DataFrame:
     """Each raw event row with ``reason``: the first failed check, or NULL for a clean row.
 

@@ -136,6 +136,23 @@ def stage_events(raw_events: DataFrame) -> DataFrame:
     )
 
 
+def staged_relations(raw: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The six staged relations by name, for analysts, and the quarantine of orders with unreadable times.
+
+    Unlike the marts' inputs, order lines and arm assignments keep repeated rows.
+    """
+    orders, quarantine = split_orders_on_time_text(raw["shop_orders"])
+    relations = {
+        "stg_orders": orders,
+        "stg_customers": stage_customers(raw["shop_customers"]),
+        "stg_items": raw["order_items"].withColumns({c: money(c) for c in ("price", "freight_value")}),
+        "stg_web_events": stage_events(raw["web_events"]),
+        "stg_marketing_spend": stage_spend(raw["marketing_spend"]),
+        "stg_ab_test_groups": raw["ab_test_groups"],
+    }
+    return relations, quarantine
+
+
 def filter_events(events: DataFrame, event_type: str | None = None, page_url: str | None = None) -> DataFrame:
     """Events whose type and/or page URL equal the given text exactly."""
     out = events

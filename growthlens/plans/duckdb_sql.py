@@ -705,3 +705,140 @@ cum AS (
   FROM grid LEFT JOIN daily USING (date, ab_group)
 ),
 cum_nonzero AS (SELECT * FROM cum WHERE visitors > 0),""" + _ztest_select("cum_nonzero", by="date")
+
+CUSTOMER_TIMELINE_SQL = f"""
+WITH so AS ({STAGE_SHOP_ORDERS_SQL}),
+a AS (
+  SELECT user_id AS customer_unique_id, timestamp AS activity_at, 'web' AS feed, event_type AS activity, event_id AS reference_id
+  FROM (SELECT DISTINCT * FROM web_events) WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
+  UNION ALL
+  SELECT c.customer_unique_id, m.t, 'order', m.activity, m.order_id
+  FROM (
+    SELECT customer_id, order_id, purchase_at AS t, 'purchased' AS activity FROM so
+    UNION ALL SELECT customer_id, order_id, approved_at, 'approved' FROM so
+    UNION ALL SELECT customer_id, order_id, delivered_carrier_at, 'shipped' FROM so
+    UNION ALL SELECT customer_id, order_id, delivered_customer_at, 'delivered' FROM so
+  ) m JOIN shop_customers c USING (customer_id) WHERE m.t IS NOT NULL
+)
+SELECT customer_unique_id,
+       row_number() OVER (PARTITION BY customer_unique_id ORDER BY activity_at, feed, activity, reference_id) AS position,
+       activity_at, feed, activity, reference_id FROM a
+"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH o AS (
+  SELECT customer_id, order_status, try_strptime(order_purchase_timestamp, {TS_FORMAT}) AS t FROM shop_orders
+),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(t)), date_trunc('month', max(t)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM o
+),
+d AS (
+  SELECT c.customer_unique_id AS person, CAST(o.t AS DATE) AS day FROM o JOIN shop_customers c USING (customer_id)
+  WHERE o.order_status = 'delivered' AND o.t IS NOT NULL
+),
+ends AS (
+  SELECT m.month, e.which, d.person, count(*) AS n, date_diff('day', max(d.day), CAST(e.day AS DATE)) AS recency
+  FROM months m, LATERAL (VALUES ('now', last_day(m.month)), ('before', m.month - INTERVAL 1 DAY)) e(which, day)
+  JOIN d ON d.day <= e.day GROUP BY m.month, e.which, e.day, d.person
+),
+seg AS (
+  SELECT *, CASE WHEN recency <= 90 AND n >= 3 THEN 'VIP' WHEN recency <= 180 THEN 'Active' ELSE 'Churned' END AS segment FROM ends
+)
+SELECT a.month, coalesce(b.segment, 'New') AS from_segment, a.segment AS to_segment, count(*) AS people
+FROM (SELECT * FROM seg WHERE which = 'now') a
+LEFT JOIN (SELECT * FROM seg WHERE which = 'before') b ON a.month = b.month AND a.person = b.person
+GROUP BY 1, 2, 3
+"""
+
+EXPERIMENT_POWER_SQL = _with(GAP_SESSIONS_CTE, ARMS_CTE, ARM_SUMMARY_CTE) + """,
+r AS (
+  SELECT CAST(visitors AS BIGINT) AS n, CAST(conversions AS DOUBLE) / visitors AS a, CAST(0.004 AS DOUBLE) AS lift
+  FROM arm_summary WHERE ab_group = 'control'
+),
+t AS (SELECT *, a + lift AS b, (a + a + lift) / 2 AS m FROM r)
+SELECT n AS control_visitors, a AS control_rate, lift, b AS target_rate,
+       CASE WHEN b <= 1 THEN CAST(ceil(pow(1.959963984540054 * sqrt(greatest(2 * m * (1 - m), 0))
+         + 0.8416212335729143 * sqrt(greatest(a * (1 - a) + b * (1 - b), 0)), 2) / (lift * lift)) AS BIGINT) END AS sessions_per_arm
+FROM t"""
+
+AB_TEST_REVENUE_SQL = _with(GAP_SESSIONS_CTE, ORDERS_ALL_ACCOUNTS_CTE, ARMS_CTE) + f""",
+p AS (
+  SELECT a.ab_group, CAST(coalesce(sum(fo.revenue), 0) AS DOUBLE) AS v
+  FROM arms a LEFT JOIN fo USING (customer_unique_id) GROUP BY a.customer_unique_id, a.ab_group
+),
+s AS (
+  SELECT count(*) FILTER (WHERE ab_group = 'control') AS nc, count(*) FILTER (WHERE ab_group = 'test') AS nt,
+         avg(v) FILTER (WHERE ab_group = 'control') AS mc, avg(v) FILTER (WHERE ab_group = 'test') AS mt,
+         var_samp(v) FILTER (WHERE ab_group = 'control') AS vc, var_samp(v) FILTER (WHERE ab_group = 'test') AS vt,
+         count(*) AS n FROM p
+),
+e AS (SELECT *, mt - mc AS difference, sqrt(vc / nc + vt / nt) AS std_error FROM s WHERE nc > 0 AND nt > 0 AND nc + nt = n),
+z AS (SELECT *, CASE WHEN std_error > 0 THEN difference / std_error END AS z_score FROM e),
+q AS (SELECT *, {_p_value("z_score")} AS p_value FROM z)
+SELECT nc AS control_people, nt AS test_people, mc AS control_revenue_per_person, mt AS test_revenue_per_person,
+       difference, std_error, z_score, p_value, coalesce(p_value < 0.05, false) AS significant FROM q"""
+
+SESSION_PAGE_FLOW_SQL = _with(GAP_SESSIONS_CTE) + """,
+pages AS (
+  SELECT sid, timestamp, event_id,
+         regexp_replace(split_part(page_url, '?', 1), '^/(category|product)/.*$', '/\\1', 's') AS page FROM tagged
+),
+steps AS (
+  SELECT lag(page) OVER w AS from_page, page AS to_page FROM pages WINDOW w AS (PARTITION BY sid ORDER BY timestamp, event_id)
+  UNION ALL
+  SELECT page, NULL FROM (
+    SELECT page, row_number() OVER (PARTITION BY sid ORDER BY timestamp DESC, event_id DESC) AS rn FROM pages
+  ) WHERE rn = 1
+)
+SELECT from_page, to_page, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM steps GROUP BY from_page, to_page"""
+
+DELIVERY_PERFORMANCE_SQL = f"""
+WITH so AS ({STAGE_SHOP_ORDERS_SQL}),
+f AS (
+  SELECT order_id, sum(CAST(freight_value AS DECIMAL(10,2))) AS freight
+  FROM (SELECT DISTINCT order_id, order_item_id, freight_value FROM order_items) GROUP BY order_id
+),
+o AS (
+  SELECT c.customer_state AS state, f.freight,
+         date_diff('day', CAST(purchase_at AS DATE), CAST(delivered_customer_at AS DATE)) AS days,
+         date_diff('day', CAST(estimated_delivery_at AS DATE), CAST(delivered_customer_at AS DATE)) AS late
+  FROM so LEFT JOIN shop_customers c USING (customer_id) LEFT JOIN f USING (order_id)
+  WHERE status = 'delivered' AND purchase_at IS NOT NULL AND delivered_customer_at IS NOT NULL AND estimated_delivery_at IS NOT NULL
+)
+SELECT state, count(*) AS orders, count(*) FILTER (WHERE late > 0) AS late_orders,
+       count(*) FILTER (WHERE late > 0) / count(*) AS late_share, avg(days) AS avg_delivery_days,
+       avg(late) FILTER (WHERE late > 0) AS avg_late_days, coalesce(sum(freight), 0) AS freight
+FROM o GROUP BY state
+"""
+
+
+def _staging_dictionary_sql() -> str:
+    kept = "SELECT max(customer_id) AS customer_id FROM shop_customers GROUP BY customer_unique_id"
+    relations = {
+        "stg_orders": f"SELECT * FROM ({STAGE_SHOP_ORDERS_SQL})",
+        "stg_customers": f"""SELECT customer_id, customer_unique_id, customer_zip_code_prefix AS zip_code, customer_city AS city,
+            customer_state AS state, md5(customer_unique_id) AS user_key FROM shop_customers JOIN ({kept}) USING (customer_id)""",
+        "stg_items": "SELECT * FROM order_items",
+        "stg_web_events": """SELECT event_id, user_id AS customer_unique_id, session_id, event_type, page_url,
+            source AS traffic_source, device, timestamp AS event_at FROM web_events""",
+        "stg_marketing_spend": """SELECT date AS spend_date, source AS channel, cost, sessions AS reported_sessions
+            FROM marketing_spend""",
+        "stg_ab_test_groups": "SELECT customer_unique_id, ab_group FROM ab_test_groups",
+    }
+    parts = [
+        f"""SELECT '{name}' AS relation, name AS column_name, total AS total_rows, total - filled AS null_rows FROM (
+          UNPIVOT (SELECT (SELECT count(*) FROM ({query})) AS total, count(COLUMNS(*)) FROM ({query}))
+          ON COLUMNS(* EXCLUDE (total)) INTO NAME name VALUE filled)"""
+        for name, query in relations.items()
+    ]
+    union = "\nUNION ALL ".join(parts)
+    return f"""SELECT relation, column_name,
+       CASE WHEN column_name IN ('price', 'freight_value', 'cost') THEN 'decimal'
+            WHEN column_name IN ('order_item_id', 'reported_sessions') THEN 'integer'
+            WHEN column_name = 'spend_date' THEN 'date' WHEN column_name LIKE '%\\_at' ESCAPE '\\' THEN 'timestamp'
+            ELSE 'text' END AS kind, total_rows, null_rows FROM ({union})"""
+
+
+STAGING_DICTIONARY_SQL = _staging_dictionary_sql()

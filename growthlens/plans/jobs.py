@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from growthlens.operators import (
     analytics,
     approx,
+    customers,
     experiments,
+    journeys,
     marketing,
     orders,
     quality,
@@ -24,7 +26,7 @@ from growthlens.operators import (
 from growthlens.plans.checks import run_data_tests
 from growthlens.plans.marts import MartBuilder
 from growthlens.sources.raw import read_raw, read_raw_tables
-from growthlens.sources.tables import save_table
+from growthlens.sources.tables import publish_view, save_table
 
 
 def _marts(spark: SparkSession, data_dir: str) -> MartBuilder:
@@ -132,6 +134,16 @@ def stage_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(staged, "stg_orders")
 
 
+def publish_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the six staged inputs queryable by name, without copies, and return a dictionary of their columns.
+
+    Orders whose time text does not parse are stored in ``shop_orders_quarantine``.
+    """
+    relations, quarantine = staging.staged_relations(read_raw_tables(spark, data_dir))
+    save_table(quarantine, "shop_orders_quarantine")
+    return quality.column_dictionary({name: publish_view(df, name) for name, df in relations.items()})
+
+
 def validate_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check raw clickstream rows: store clean rows and quarantined rows with their reason."""
     checked = save_table(quality.event_rejections(read_raw(spark, data_dir, "web_events")), "web_events_checked")
@@ -249,6 +261,11 @@ def sessions_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sessions_to_purchase(_marts(spark, data_dir).numbered_sessions)
 
 
+def session_page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page follows each other page in a session, entries and exits included."""
+    return journeys.session_page_flow(read_raw(spark, data_dir, "web_events"))
+
+
 def engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor: sessions, last session start and days since it."""
     return analytics.engagement_profile(_marts(spark, data_dir).fact_sessions)
@@ -292,6 +309,11 @@ def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.attribution_comparison(orders.credit_all_rules(base, m.fact_sessions))
 
 
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions credited to channels by how many would be lost without each of them."""
+    return journeys.markov_attribution(_marts(spark, data_dir).numbered_sessions)
+
+
 def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per traffic source of the order mart."""
     return analytics.revenue_by_source(_marts(spark, data_dir).fact_orders)
@@ -303,6 +325,13 @@ def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.revenue_by_state(m.fact_orders, m.all_customers)
 
 
+def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late deliveries, delivery days and freight per customer state."""
+    m = _marts(spark, data_dir)
+    staged, _ = staging.split_orders_on_time_text(m.raw["shop_orders"])
+    return orders.delivery_performance(staged, m.all_customers, m.raw["order_items"])
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime revenue, orders and average order value per person."""
     return analytics.customer_lifetime_value(_marts(spark, data_dir).fact_orders)
@@ -332,6 +361,19 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- customers
 
 
+def build_customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store ``customer_timeline``: each person's web events and order milestones in time order."""
+    m = _marts(spark, data_dir)
+    staged, _ = staging.split_orders_on_time_text(m.raw["shop_orders"])
+    return save_table(journeys.customer_timeline(m.events, staged, m.all_customers), "customer_timeline")
+
+
+def segment_migration_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People per month by the segment they came from and the one they are in."""
+    m = _marts(spark, data_dir)
+    return customers.segment_migration(m.orders, m.all_customers)
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """People and buyers per segment and arm."""
     return analytics.segment_summary(_marts(spark, data_dir).dim_customers)
@@ -409,6 +451,18 @@ def ab_test_sequential_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.sequential_ztest_by_day(m.fact_sessions, m.groups)
 
 
+def experiment_power(spark: SparkSession, data_dir: str, lift: float = 0.004) -> DataFrame:
+    """Sessions each arm needs to detect an absolute conversion lift over the observed control rate."""
+    m = _marts(spark, data_dir)
+    return experiments.required_sessions(experiments.ab_arm_summary(m.fact_sessions, m.groups), lift)
+
+
+def ab_test_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test of revenue per person between the arms, every account's orders and non-buyers included."""
+    m = _marts(spark, data_dir)
+    return experiments.revenue_test(m.groups, orders.orders_with_revenue(m.orders, m.all_customers, m.items))
+
+
 def conversion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute and relative conversion lift of test over control."""
     m = _marts(spark, data_dir)

@@ -44,16 +44,23 @@ def save_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _in_catalog(spark: SparkSession, name: str) -> str:
+    """The table's name with its database, so that it never means a view of the same name."""
+    return f"{spark.catalog.currentDatabase()}.{name}"
+
+
 def point_table(spark: SparkSession, name: str, path: str) -> None:
     """Make the catalog table ``name`` read the Parquet files at ``path``; no files are removed."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    table = _in_catalog(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
 
 
 def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """A stored table by catalog name, or its latest build when this session's catalog lacks it."""
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
+    table = _in_catalog(spark, name)
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
     builds = spark.read.schema(_BUILDS).json(f"{table_location(spark, name, root)}/_builds")
     return spark.read.parquet(builds.orderBy(F.desc("finished")).first()["path"])
 

@@ -70,6 +70,13 @@ CASES = {
     "daily_revenue": (jobs.daily_revenue, sql.DAILY_REVENUE_SQL),
     "shared_raw_sessions": (jobs.shared_raw_sessions, sql.SHARED_RAW_SESSIONS_SQL),
     "attribution_coverage_monthly": (jobs.attribution_coverage_monthly, sql.ATTRIBUTION_COVERAGE_MONTHLY_SQL),
+    "build_customer_timeline": (jobs.build_customer_timeline, sql.CUSTOMER_TIMELINE_SQL),
+    "publish_staging_layer": (jobs.publish_staging_layer, sql.STAGING_DICTIONARY_SQL),
+    "segment_migration_monthly": (jobs.segment_migration_monthly, sql.SEGMENT_MIGRATION_SQL),
+    "experiment_power": (jobs.experiment_power, sql.EXPERIMENT_POWER_SQL),
+    "ab_test_revenue": (jobs.ab_test_revenue, sql.AB_TEST_REVENUE_SQL),
+    "session_page_flow": (jobs.session_page_flow, sql.SESSION_PAGE_FLOW_SQL),
+    "delivery_performance_by_state": (jobs.delivery_performance_by_state, sql.DELIVERY_PERFORMANCE_SQL),
     "attribution_comparison": (jobs.attribution_comparison, sql.ATTRIBUTION_COMPARISON_SQL),
 }
 
