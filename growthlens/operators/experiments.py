@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.keys import hash_arm
 from growthlens.functions.stats import normal_two_sided_p, pooled_z_test
+from growthlens.functions.timeexpr import day_of
 
 CONTROL, TEST = "control", "test"
 ZTEST_COLUMNS = [
@@ -75,7 +76,10 @@ def ab_ztest(summary: DataFrame, alpha: float = 0.05, by: list[str] | None = Non
     A group yields a row only when its arms are exactly 'control' and 'test'.
     """
     by = by or []
-    row = _two_arm_row(summary, by)
+    return _tested(_two_arm_row(summary, by), alpha, by)
+
+
+def _tested(row: DataFrame, alpha: float, by: list[str]) -> DataFrame:
     t = pooled_z_test(
         F.col("control_visitors"), F.col("control_conversions"), F.col("test_visitors"), F.col("test_conversions"), alpha
     )
@@ -182,31 +186,24 @@ def arm_shares(groups_raw: DataFrame) -> DataFrame:
 def sequential_ztest_by_day(sessions: DataFrame, groups: DataFrame, alpha: float = 0.05) -> DataFrame:
     """The pooled z-test on all sessions started up to and including each day, one row per day.
 
-    Sessions are totalled per (user, day) and joined to arms, then per
-    (day, arm); running sums per arm over days use a window with one row per
-    arm and day, which the calendar bounds.  A day gets a row once both arms,
-    and only 'control' and 'test', have sessions up to it.
+    Sessions are totalled per (user, day), joined to arms and summed per day with
+    one column per arm.  The running sums then see one row per day, which the
+    calendar bounds.  A day gets a row once both arms, and only 'control' and
+    'test', have sessions up to it.
     """
-    from pyspark.sql import Window
-
-    from growthlens.functions.timeexpr import day_of
-
     per_user_day = sessions.groupBy("user_id", day_of("session_start_at").alias("date")).agg(
         F.count(F.lit(1)).alias("visitors"), F.sum("is_converted").cast("long").alias("conversions")
     )
+    arm = F.col("ab_group")
     daily = (
         per_user_day.join(groups, per_user_day["user_id"] == groups["customer_unique_id"])
-        .groupBy("date", "ab_group")
-        .agg(F.sum("visitors").alias("v"), F.sum("conversions").alias("c"))
-    )
-    days = daily.select("date").distinct()
-    arms = daily.select("ab_group").distinct()
-    grid = days.crossJoin(F.broadcast(arms))  # arms: a handful of labels, so the grid is days x arms
-    w = Window.partitionBy("ab_group").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = (
-        grid.join(daily, ["date", "ab_group"], "left")
-        .withColumn("visitors", F.sum(F.coalesce("v", F.lit(0))).over(w).cast("long"))
-        .withColumn("conversions", F.sum(F.coalesce("c", F.lit(0))).over(w).cast("long"))
-        .where(F.col("visitors") > 0)
+        .groupBy("date")
+        .agg(
+            *[F.sum(F.when(arm == a, F.col(c)).otherwise(0)).alias(f"{a}_{c}") for a in (CONTROL, TEST) for c in ("visitors", "conversions")],
+            F.count_if(~arm.isin(CONTROL, TEST)).alias("_other"),
+        )
     )
-    return ab_ztest(cumulative.select("date", "ab_group", "visitors", "conversions"), alpha, by=["date"])
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = daily.select("date", *[F.sum(c).over(so_far).cast("long").alias(c) for c in daily.columns[1:]])
+    both = (F.col("control_visitors") > 0) & (F.col("test_visitors") > 0) & (F.col("_other") == 0)
+    return _tested(totals.where(both), alpha, ["date"])

@@ -8,6 +8,8 @@ storing failing rows in a ``<mart>_test_failures`` table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,11 +159,14 @@ def assign_ab_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(experiments.assign_ab_groups(read_raw(spark, data_dir, "web_events")), "ab_assignments")
 
 
-def sort_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clickstream in one global time order (NULL times last, then event id) with positions."""
+def sort_web_events(spark: SparkSession, data_dir: str, more_feeds: Sequence[DataFrame] = ()) -> DataFrame:
+    """Write the clickstream, and any other event feeds with it, in one global time order with positions.
+
+    NULL times come last; events of one time are ordered by id.
+    """
     from growthlens.operators.ordering import event_order, with_global_position
 
-    events = read_raw(spark, data_dir, "web_events")
+    events = staging.combine_events(read_raw(spark, data_dir, "web_events"), *more_feeds)
     return save_table(with_global_position(events, event_order()), "web_events_sorted")
 
 
@@ -426,6 +431,8 @@ def dim_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-channel scorecard of spend, sessions, orders, revenue and ROAS."""
     m = _marts(spark, data_dir)
+    # Orders and daily marketing both read the sessions; stored once, the clickstream is cut into sessions once.
+    m.with_stored_sessions(m.fact_sessions.checkpoint())
     return analytics.channel_performance_daily(m.fact_orders, m.fact_daily_marketing)
 
 

@@ -8,8 +8,12 @@ import os
 
 from growthlens import schemas
 from growthlens.operators import staging
+from growthlens.plans import jobs
 from growthlens.sources.csv_io import export_csv, ingest_directory, read_csv
-from growthlens.sources.tables import read_table, save_table
+from growthlens.sources.raw import read_raw
+from growthlens.sources.tables import publish_view, read_table, save_table
+from tests.conftest import ts
+from tests.util import ev, events
 
 
 def test_export_round_trip_keeps_microseconds_nulls_and_empty_text(spark, scratch):
@@ -88,3 +92,20 @@ def test_text_survives_export_and_ingest(spark, scratch):
     report = ingest_directory(spark, f"{scratch}/texts_out", root=f"{scratch}/ingested").collect()
     assert [tuple(r) for r in report] == [("TEXTS", len(rows))]
     assert sorted(map(tuple, spark.table("TEXTS").collect())) == rows
+
+
+def test_event_feeds_are_sorted_together(spark, data_root):
+    early = events(spark, [ev("early", ts("1999-01-01 00:00:00"), "u")])
+    d = f"{data_root}/sf0.001"
+    got = jobs.sort_web_events(spark, d, [early])
+    assert got.where("position = 1").first().event_id == "early"
+    assert got.count() == read_raw(spark, d, "web_events").count() + 1
+
+
+def test_a_view_does_not_stand_in_for_the_stored_table(spark):
+    publish_view(spark.range(3), "shadowed_numbers")
+    save_table(spark.range(5), "shadowed_numbers")
+    save_table(spark.range(7), "shadowed_numbers")
+    assert read_table(spark, "shadowed_numbers").count() == 7
+    assert spark.table("shadowed_numbers").count() == 3
+    spark.catalog.dropTempView("shadowed_numbers")

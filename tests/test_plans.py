@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from growthlens.plans import jobs
 from growthlens.plans.marts import MartBuilder
 
@@ -21,7 +23,7 @@ def test_marts_have_no_python_and_no_cartesian(spark, data_root):
 def test_session_mart_shuffles_raw_events_once(spark, data_root):
     plan = _plan(MartBuilder.from_dir(spark, f"{data_root}/sf0.001").fact_sessions)
     assert plan.count("FileScan") == 1
-    assert plan.count("Exchange hashpartitioning(user_id#") >= 1
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, _bucket#", plan)) == 1
 
 
 def test_scans_prune_columns_and_push_filters(spark, data_root):
@@ -38,4 +40,6 @@ def test_session_reports_and_orders_read_their_tables_once(spark, data_root):
     d = f"{data_root}/sf0.001"
     for job in (jobs.sessions_to_purchase, jobs.session_stage_flags):
         assert _plan(job(spark, d)).count("FileScan") == 1
+    assert _plan(jobs.ab_test_sequential_by_day(spark, d)).count("web_events.parquet") == 1
+    assert "web_events.parquet" not in _plan(jobs.channel_performance_daily(spark, d))  # it reads stored sessions
     assert _plan(MartBuilder.from_dir(spark, d).fact_orders).count("shop_orders.parquet") == 1
