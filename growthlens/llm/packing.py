@@ -169,16 +169,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, w
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, schema)
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Give every row of ``pieces`` a sequence_id and its offset there, by its ``length`` (1 to ``size``).
+def ranked_by_length(pieces: DataFrame, size: int, rank: str) -> tuple[DataFrame, np.ndarray]:
+    """``pieces`` with their number among those of the same ``length`` in the column ``rank``, and the histogram of lengths.
 
-    All other columns are kept; columns named sequence_id or offset are replaced.
-    Documents of a length are numbered without gathering them: each task counts
-    its own, and the counts of the tasks before it are added.
+    Pieces are numbered without gathering them: each task counts its own, and
+    the counts of the tasks before it are added.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    kept = pieces.columns
-    task, rank = "__task", "__rank"
+    kept, task = pieces.columns, "__task"
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, seen = TaskContext.get().partitionId(), np.zeros(size + 1, "i8")
@@ -192,8 +189,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             extra = [pa.array(np.full(len(lengths), partition, "i4")), pa.array(ranks)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *extra], [*kept, task, rank])
 
-    fields = pieces.schema.fields
-    schema = StructType([*fields, StructField(task, IntegerType()), StructField(rank, LongType())])
+    schema = StructType([*pieces.schema.fields, StructField(task, IntegerType()), StructField(rank, LongType())])
     numbered = stored(pieces.mapInArrow(number, schema), "packing-pieces")
     counts = numbered.groupBy("length", task).agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
@@ -202,6 +198,20 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     histogram = np.zeros(size + 1, "i8")  # at most ``size`` lengths, whatever the number of documents
     for row in firsts.groupBy("length").agg(F.sum("n").alias("n")).collect():
         histogram[row["length"]] = row["n"]
+    ranked = numbered.join(firsts.select("length", task, "first"), ["length", task]).select(
+        *kept, (F.col(rank) + F.col("first")).alias(rank)
+    )
+    return ranked, histogram
+
+
+def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Give every row of ``pieces`` a sequence_id and its offset there, by its ``length`` (1 to ``size``).
+
+    All other columns are kept; columns named sequence_id or offset are replaced.
+    """
+    pieces = pieces.drop("sequence_id", "offset")
+    kept = pieces.columns
+    ranked, histogram = ranked_by_length(pieces, size, "__rank")
     runs = plan_runs(histogram)
     runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
     plan = pieces.sparkSession.sparkContext.broadcast(runs)  # a few runs for each length
@@ -216,14 +226,12 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
             placed = [pa.array(run[:, 3] + ranks - run[:, 1]), pa.array(run[:, 4])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *placed], [*kept, "sequence_id", "offset"])
 
-    ranked = numbered.join(firsts.select("length", task, "first"), ["length", task]).select(
-        *kept, (F.col(rank) + F.col("first")).alias(rank)
-    )
     places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    return ranked.mapInArrow(assign, StructType([*fields, *places]))
+    return ranked.mapInArrow(assign, StructType([*pieces.schema.fields, *places]))
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
+    """The documents' token pieces with their places in sequences of 2,048 tokens, one row a piece."""
     return pack(token_pieces(docs, tokenizer_path("word_bpe_49k.json")))
 
 

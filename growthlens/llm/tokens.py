@@ -4,6 +4,7 @@ A byte-pair model never merges across the word boundaries of its
 pre-tokenizer, so a text's ids are the ids of its words in a row.  Words are cut
 only where white space or the end of a plain word makes a boundary certain; the
 tokenizer's own normalizer, pre-tokenizer and model then encode each piece.
+Special tokens written out in a text hold no white space, so they stay whole.
 """
 
 from __future__ import annotations
@@ -33,20 +34,36 @@ def _byte_letters() -> dict[int, int]:
 class TextEncoder(dict):
     """Maps pieces of text to their ids as little-endian unsigned 32-bit bytes.
 
-    ``max_pieces`` bounds the memory of the kept words; a full table starts anew.
+    Most distinct pieces of a corpus are seen once, so a piece waits in a table
+    of new ones until it comes again.  ``max_pieces`` bounds each of the two
+    tables; a full one starts anew.
     """
 
     def __init__(self, path: str, max_pieces: int = 500_000):
         super().__init__()
-        tokenizer = Tokenizer.from_file(path)
+        self._whole = tokenizer = Tokenizer.from_file(path)
         self.n_ids = tokenizer.get_vocab_size()
         self._normalizer, self._pre, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
         self._lowers = bool(self._normalizer) and self._normalizer.normalize_str(" Az") == " az"
         self._letters = _byte_letters()
         self._lead = self._pre.pre_tokenize_str(" a")[0][0][:-1]  # what a leading space becomes
+        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special) or "(?!)").search
+        self._new: dict[str, bytes] = {}
         self._max = max_pieces
 
     def __missing__(self, piece: str) -> bytes:
+        found = self._new.pop(piece, None)
+        table = self._new if found is None else self
+        if found is None:
+            found = self._encoded(piece)
+        if len(table) >= self._max:
+            table.clear()
+        if len(piece) <= 64:
+            table[piece] = found
+        return found
+
+    def _encoded(self, piece: str) -> bytes:
         text = piece
         if self._normalizer:
             plain = self._lowers and piece.isascii() and piece[1:].isalpha()
@@ -54,22 +71,19 @@ class TextEncoder(dict):
         body = text[1:] if text[:1] == " " else text
         if body.isalpha():  # one word: only its bytes need mapping
             word = body.encode().decode("latin-1").translate(self._letters)
-            words = [self._lead + word if body is not text else word]
+            ids = [t.id for t in self._model.tokenize(self._lead + word if body is not text else word)]
+        elif self._special(piece):
+            ids = self._whole.encode(piece, add_special_tokens=False).ids
         else:
-            words = [word for word, _ in self._pre.pre_tokenize_str(text)]
-        ids = array("I", [t.id for word in words for t in self._model.tokenize(word)])
-        if len(self) >= self._max:
-            self.clear()
+            ids = [t.id for word, _ in self._pre.pre_tokenize_str(text) for t in self._model.tokenize(word)]
+        packed = array("I", ids)
         if sys.byteorder != "little":
-            ids.byteswap()
-        found = ids.tobytes()
-        if len(piece) <= 64:
-            self[piece] = found
-        return found
+            packed.byteswap()
+        return packed.tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """All ids of ``text`` and the end-of-document id 0, four bytes each."""
-        return b"".join(map(self.__getitem__, _PIECES(text))) + END_OF_DOCUMENT
+    def encode(self, text: str, end: bytes = END_OF_DOCUMENT) -> bytes:
+        """All ids of ``text`` and the end-of-document id, four bytes each."""
+        return b"".join(map(self.__getitem__, _PIECES(text))) + end
 
 
 @lru_cache(maxsize=2)

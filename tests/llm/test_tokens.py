@@ -29,7 +29,9 @@ def test_cached_words_give_the_tokenizers_ids(name):
     rng = random.Random(5)
     alphabet = "ab Zé.'  \n\t\x1c\x85\xa0　½²ſ1st,!İΣσ́"
     odd = ["".join(rng.choices(alphabet, k=rng.randrange(30))) for _ in range(3000)]
-    for text in [t or "" for t in TEXTS.values()] + odd:
+    special = [t.content for t in plain.get_added_tokens_decoder().values()]
+    odd += [text for s in special for text in (s, f"{s}a b", f"One {s} two", f"one{s}{s}Two!{s}", f"end.{s}", s[:-1], s.upper())]
+    for text in [t or "" for t in TEXTS.values()] + odd + odd[:200]:
         ids = np.frombuffer(encode(text), "<u4").tolist()
         assert ids == [*plain.encode(text, add_special_tokens=False).ids, 0]
 
