@@ -2,9 +2,11 @@
 
 Each build of a table gets a new folder under ``<root>/<name>``, and the session
 catalog's table ``name`` points to the latest complete one.  ``_builds`` beside
-them lists the builds, for sessions whose catalog does not know the table.
-The root defaults to the session's warehouse folder, which on a cluster is
-shared storage.
+them holds a record of each build, for sessions whose catalog does not know the
+table.  No build writes to or removes what another one made, so any number of
+jobs may build a table at the same time, and the table always reads one complete
+build.  The root defaults to the session's warehouse folder, which on a cluster
+is shared storage.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +39,11 @@ def save_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     location = table_location(spark, name, root)
-    path = f"{location}/build-{uuid.uuid4().hex}"
+    build = uuid.uuid4().hex
+    path = f"{location}/build-{build}"
     df.write.parquet(path)
-    build = spark.createDataFrame([(name, time.time_ns(), path)], _BUILDS)
-    build.coalesce(1).write.mode("append").json(f"{location}/_builds")
+    record = spark.createDataFrame([(name, time.time_ns(), path)], _BUILDS)
+    record.coalesce(1).write.json(f"{location}/_builds/{build}")
     point_table(spark, name, path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -49,11 +53,34 @@ def _in_catalog(spark: SparkSession, name: str) -> str:
     return f"{spark.catalog.currentDatabase()}.{name}"
 
 
+#: Conditions that another job brings about by creating or replacing the same table in between.
+_OVERTAKEN = ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND", "TABLE_ALREADY_EXISTS", "TABLE_NOT_FOUND")
+_ATTEMPTS = 50
+
+
 def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make the catalog table ``name`` read the Parquet files at ``path``; no files are removed."""
+    """Make the catalog table ``name`` read the Parquet files at ``path``; no files are removed.
+
+    A table with the same columns is switched in one step.  Only a change of
+    columns needs a new table.
+    """
     table = _in_catalog(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+    columns = spark.read.parquet(path).schema
+    for attempt in range(_ATTEMPTS):
+        try:
+            if not spark.catalog.tableExists(table):
+                spark.catalog.createTable(table, path=path, source="parquet")
+            elif spark.table(table).schema == columns:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                spark.catalog.refreshTable(table)
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+                continue
+            return
+        except AnalysisException as error:
+            if error.getCondition() not in _OVERTAKEN or attempt == _ATTEMPTS - 1:
+                raise
+    raise RuntimeError(f"other jobs keep changing the columns of {table}")
 
 
 def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
@@ -61,7 +88,7 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     table = _in_catalog(spark, name)
     if spark.catalog.tableExists(table):
         return spark.table(table)
-    builds = spark.read.schema(_BUILDS).json(f"{table_location(spark, name, root)}/_builds")
+    builds = spark.read.schema(_BUILDS).json(f"{table_location(spark, name, root)}/_builds/*/*.json")
     return spark.read.parquet(builds.orderBy(F.desc("finished")).first()["path"])
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime
 import decimal
 import os
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import functions as F
 
 from growthlens import schemas
 from growthlens.operators import staging
@@ -109,3 +112,28 @@ def test_a_view_does_not_stand_in_for_the_stored_table(spark):
     assert read_table(spark, "shadowed_numbers").count() == 7
     assert spark.table("shadowed_numbers").count() == 3
     spark.catalog.dropTempView("shadowed_numbers")
+
+
+def test_builds_at_the_same_time_all_succeed_and_readers_find_a_complete_one(spark, scratch):
+    size, root = 500, f"{scratch}/shared_tables"
+
+    def build(n):
+        frame = spark.range(size).select((F.col("id") + 1000 * n).alias("id"), F.lit(n).alias("build"))
+        return save_table(frame, "built_together", root).count()
+
+    def read(_):
+        rows = read_table(spark, "built_together", root).groupBy("build").count().collect()
+        return [r["count"] for r in rows]
+
+    build(0)
+    with ThreadPoolExecutor(8) as pool:
+        builds, reads = pool.map(build, range(1, 13)), pool.map(read, range(24))
+        assert list(builds) == [size] * 12
+        assert list(reads) == [[size]] * 24
+    assert read(0) == [size]
+    # New columns need a new table, also when several jobs bring them.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: save_table(spark.range(n), "built_together", root), [7] * 4))
+    assert read_table(spark, "built_together", root).columns == ["id"]
+    spark.sql("DROP TABLE built_together")
+    assert read_table(spark, "built_together", root).count() == 7

@@ -71,6 +71,6 @@ def test_a_flush_does_not_end_the_closed_session_sink(spark, scratch):
     for part, chunk in enumerate((ROWS, later)):
         _write(spark, chunk, f"{root}/source/p{part}")
         stream.start(read_event_stream(spark, f"{root}/source/*"), checkpoint=f"{root}/cp").awaitTermination()
-        stream.flush(f"flush-{part}")
+        stream.flush()
     full = sessions.fact_sessions(events(spark, ROWS + later))
     assert _rows(stream.closed_sessions()) == _rows(full.drop("session_id"))
