@@ -240,5 +240,10 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document of the corpus without its repeated passages."""
-    return remove_repeats(read_table(spark, data_dir, "documents"))
+    """What is left of every document of the corpus without its repeated passages.
+
+    ``text`` shows the remaining bytes as text; where a cut went through a
+    character, its other bytes appear as replacement characters.
+    """
+    found = remove_repeats(read_table(spark, data_dir, "documents"), with_text=True)
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
