@@ -4,8 +4,9 @@
 key id, ``hex`` a long lower-case hexadecimal string.  ``entropy`` adds strings
 that no pattern names: a window slides over every long run of key characters,
 and its Shannon entropy is kept up to date by adjusting the counts of the two
-characters that enter and leave.  Strings that only look random, such as UUIDs
-and web addresses, are on an allow-list.
+characters that enter and leave.  Strings that only look random, such as UUIDs,
+web addresses and placeholders, are on an allow-list.  All patterns take time in
+proportion to a text's length, however long an unbroken string in it is.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ MIN_ASSIGNED = 6
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALLOWED = (
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
-    r"[A-Za-z][A-Za-z0-9+.-]*://[^\s\"'<>]+",  # web addresses
-    r"[A-Za-z0-9+/_=-]*(?:EXAMPLE|example|XXXX|xxxx)[A-Za-z0-9+/_=-]*",  # placeholders
+    r"[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\s\"'<>]+",  # web addresses
 )
+#: A string that holds one of these is no secret.
+PLACEHOLDERS = ("EXAMPLE", "example", "XXXX", "xxxx")
 
 
 @dataclass(frozen=True)
@@ -83,9 +85,15 @@ def entropy_runs(text: str, window: int, min_bits: float) -> list[tuple[int, int
 
 
 class SecretScanner:
-    """Scans one text at a time; ``allowed`` are patterns of strings that only the entropy rule would report."""
-
-    def __init__(self, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED):
+    """Scans one text at a time; strings that match ``allowed`` or hold a placeholder are not reported for their entropy."""
+
+    def __init__(
+        self,
+        classes: Sequence[CharacterClass] = CLASSES,
+        allowed: Sequence[str] = ALLOWED,
+        placeholders: Sequence[str] = PLACEHOLDERS,
+    ):
+        self._placeholders = placeholders
         self._classes = [(re.compile(f"[{c.characters}]{{{c.window},}}"), c) for c in classes]
         self._allowed = re.compile("|".join(allowed)) if allowed else None
 
@@ -101,7 +109,7 @@ class SecretScanner:
         runs: set[tuple[int, int]] = set()
         for candidate in CANDIDATE.finditer(text):
             word = candidate[0]
-            if word.isalpha() or word.isdigit():
+            if word.isalpha() or word.isdigit() or any(p in word for p in self._placeholders):
                 continue
             for pattern, c in self._classes:
                 for run in pattern.finditer(word):
@@ -126,7 +134,10 @@ def _joined(spans: Iterable[tuple[int, int, int]]) -> str:
 
 
 def find_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CLASSES, allowed: Sequence[str] = ALLOWED
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CLASSES,
+    allowed: Sequence[str] = ALLOWED,
+    placeholders: Sequence[str] = PLACEHOLDERS,
 ) -> DataFrame:
     """Secrets of every text: doc_id, a count per kind, ``spans`` and a digest of the spans in known forms.
 
@@ -136,7 +147,7 @@ def find_secrets(
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = SecretScanner(classes, allowed)
+        scanner = SecretScanner(classes, allowed, placeholders)
         for batch in slices(batches):
             rows = []
             for text in texts(batch.column(1)):

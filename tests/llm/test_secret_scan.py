@@ -1,9 +1,11 @@
 import hashlib
 import math
+import random
 import re
+import time
 from collections import Counter
 
-from growthlens.llm.secret_scan import CLASSES, entropy_runs, find_secrets
+from growthlens.llm.secret_scan import CLASSES, SecretScanner, entropy_runs, find_secrets
 
 from tests.llm.rows import by_id, documents
 
@@ -46,7 +48,7 @@ def test_entropy_finds_unnamed_secrets_and_keeps_to_the_allow_list(spark):
     assert spans(rows[1]) == [f"entropy:4:{4 + len(RANDOM)}"]
     assert rows[2]["spans"] == "" and rows[3]["spans"] == ""
     # Without the allow-list the address is reported.
-    assert by_id(find_secrets(documents(spark, texts.items()), allowed=()))[2]["n_entropy"] > 0
+    assert by_id(find_secrets(documents(spark, texts.items()), allowed=(), placeholders=()))[2]["n_entropy"] > 0
 
 
 def test_incremental_entropy_equals_a_recount():
@@ -63,3 +65,12 @@ def test_incremental_entropy_equals_a_recount():
 
 def test_empty_table(spark):
     assert find_secrets(documents(spark, [(1, "x")]).limit(0)).count() == 0
+
+
+def test_time_grows_with_the_length_of_an_unbroken_string():
+    """One made-up string of 400,000 key characters; a scan that looks back from every character would take minutes."""
+    text = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", k=400_000))
+    began = time.process_time()
+    scanner = SecretScanner()
+    assert scanner.unknown(text, []) and not scanner.unknown(text + "EXAMPLE", [])
+    assert time.process_time() - began < 10
