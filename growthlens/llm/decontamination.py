@@ -10,6 +10,7 @@ of the original text where spans are asked for.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,7 +28,8 @@ WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in so many is part of a benchmark passage.
 WORDS_PER_HIT = 20
 #: Text of the benchmark that one automaton may hold; a larger benchmark takes one pass over the corpus for each share.
-AUTOMATON_BYTES = 64_000_000
+#: An automaton takes up to 300 times its text in the memory of each Python worker, so 600 MB.
+AUTOMATON_BYTES = 2_000_000
 
 _WORD_BYTES = {*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)}
 _NORMAL = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b in _WORD_BYTES else 0x20 for b in range(256))
@@ -40,19 +42,25 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class PassageFinder:
-    """The automaton over the windows of benchmark items, given as (item number, UTF-8 text)."""
+    """The automaton over the windows of benchmark items, given as (item number, UTF-8 text).
+
+    It reads two symbols for each word, whatever the word's length: a high and a
+    low digit of its number, from alphabets of their own.  So it has two nodes for
+    each word of each window at most, and no node has many children.
+    """
 
     def __init__(self, items: list[tuple[int, bytes]], window: int = WINDOW_WORDS):
-        owners: dict[bytes, list[int]] = defaultdict(list)
-        for item, text in items:
-            words = words_of(text)
+        texts = [(item, words_of(text)) for item, text in items]
+        vocabulary = sorted({word for _, words in texts for word in words})
+        base = math.isqrt(len(vocabulary)) + 1
+        self._symbols = {word: chr(1 + n // base) + chr(1 + base + n % base) for n, word in enumerate(vocabulary)}
+        owners: dict[str, set[int]] = defaultdict(set)
+        for item, words in texts:
             for at in range(max(1, len(words) - window + 1) if words else 0):
-                owners[b" ".join(words[at : at + window])].append(item)
+                owners["".join(map(self._symbols.__getitem__, words[at : at + window]))].add(item)
         self._automaton = ahocorasick.Automaton()
         for passage, found in owners.items():
-            # Bytes are read as one character each, so that texts are compared byte by byte.
-            key = f" {passage.decode('latin-1')} "
-            self._automaton.add_word(key, (len(key) - 1, tuple(sorted(set(found)))))
+            self._automaton.add_word(passage, (len(passage) // 2, tuple(found)))
         self._any = bool(owners)
         if self._any:
             self._automaton.make_automaton()
@@ -61,14 +69,15 @@ class PassageFinder:
         """Which words are part of a benchmark passage (None: none is), and the items found."""
         if not self._any or not words:
             return None, set()
-        matches = list(self._automaton.iter(f" {b' '.join(words).decode('latin-1')} "))
+        symbols = self._symbols.get
+        matches = list(self._automaton.iter("".join([symbols(word, "\0\0") for word in words])))
         if not matches:
             return None, set()
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])  # of each word's leading space
         edges, items = np.zeros(len(words) + 1, "i8"), set()
-        for end, (length, found) in matches:
-            edges[np.searchsorted(starts, end - length)] += 1
-            edges[np.searchsorted(starts, end)] -= 1
+        for last, (length, found) in matches:
+            end = last // 2 + 1
+            edges[end - length] += 1
+            edges[end] -= 1
             items.update(found)
         return np.cumsum(edges)[:-1] > 0, items
 
@@ -111,10 +120,12 @@ def benchmark_hits(
     columns besides doc_id and text are ignored.
     """
     rows = docs.select("doc_id", "text", F.array().cast("array<string>").alias("items"), F.lit(b"").alias("hit"))
-    shares = list(_shares(benchmark, automaton_bytes)) or [[]]
-    for share in shares[:-1]:
+    shares = _shares(benchmark, automaton_bytes)
+    share = next(shares, [])
+    for following in shares:
         rows = stored(_scanned(rows, share, window, last=False), "benchmark-hits")
-    return _scanned(rows, shares[-1], window, last=True)
+        share = following
+    return _scanned(rows, share, window, last=True)
 
 
 def _scanned(rows: DataFrame, share: list[tuple[str, bytes]], window: int, last: bool) -> DataFrame:

@@ -1,7 +1,7 @@
 import hashlib
 import re
 
-from growthlens.llm.decontamination import judged, without_contaminated, benchmark_hits
+from growthlens.llm.decontamination import PassageFinder, benchmark_hits, judged, without_contaminated, words_of
 
 from tests.llm.rows import by_id, documents, prose
 
@@ -61,3 +61,10 @@ def test_filter_keeps_clean_documents_as_they_are(spark):
     assert {r["doc_id"] for r in kept.collect()} == {2, 4, 5, 6}
     assert without_contaminated(docs, benchmark.limit(0)).count() == len(TEXTS)
     assert without_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_memory_of_the_automaton_is_bounded_by_its_text():
+    items = [(n, prose(n, 200, 50_000).encode()) for n in range(50)]
+    finder = PassageFinder(items)
+    assert finder.find(words_of(items[7][1]))[1] == {7}
+    assert finder._automaton.get_stats()["total_size"] < 200 * sum(len(text) for _, text in items)
