@@ -91,21 +91,13 @@ def match_orders_to_sessions(orders: DataFrame, sessions: DataFrame) -> DataFram
     return orders.join(listed, same, "left").drop("_user", "_hour")
 
 
-def fact_orders(
-    orders: DataFrame,
-    customers: DataFrame,
-    items: DataFrame,
-    sessions: DataFrame,
-) -> DataFrame:
-    """The order mart: one row per delivered order whose account is among ``customers``.
+def credit_sessions(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Order mart rows of resolved ``orders`` with revenue.
 
-    ``orders``, ``customers`` and ``items`` are staged relations; ``sessions``
-    is the gap-session mart.  Unmatched orders keep a NULL session id,
-    'Direct/Unknown' source and 'Unknown' device.
+    Unmatched orders keep a NULL session id, 'Direct/Unknown' source and
+    'Unknown' device.
     """
-    base = orders_with_revenue(orders, customers, items)
-    m = match_orders_to_sessions(base, sessions)
-    return m.select(
+    return match_orders_to_sessions(orders, sessions).select(
         "order_id",
         "customer_id",
         "customer_unique_id",
@@ -118,6 +110,20 @@ def fact_orders(
     )
 
 
+def fact_orders(
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    sessions: DataFrame,
+) -> DataFrame:
+    """The order mart: one row per delivered order whose account is among ``customers``.
+
+    ``orders``, ``customers`` and ``items`` are staged relations; ``sessions``
+    is the gap-session mart.
+    """
+    return credit_sessions(orders_with_revenue(orders, customers, items), sessions)
+
+
 def credit_all_rules(orders_df: DataFrame, sessions: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Each order (with ``revenue``) and the channel each credit rule gives it, from one as-of pass.
 

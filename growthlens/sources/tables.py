@@ -11,12 +11,14 @@ is shared storage.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -92,6 +94,20 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     return spark.read.parquet(builds.orderBy(F.desc("finished")).first()["path"])
 
 
+def publish_files(spark: SparkSession, name: str, folders: list[str], schema: StructType) -> None:
+    """Make the catalog view ``name`` read the Parquet files of several folders; it is replaced in one step."""
+    columns = ", ".join(f"CAST({{}} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    if folders:
+        # One pattern that lists the folders, so that all files are one scan.
+        root = os.path.commonprefix(folders).rpartition("/")[0]
+        listed = ",".join(folder[len(root) + 1 :] for folder in folders)
+        files = f"{root}/{{{listed}}}" if len(folders) > 1 else folders[0]
+        rows = f"SELECT {columns.format(*(f'`{f.name}`' for f in schema))} FROM parquet.`{files}`"
+    else:
+        rows = f"SELECT {columns.format(*['NULL'] * len(schema))} WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {_in_catalog(spark, name)} AS {rows}")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make a relation queryable by name in this session without storing it."""
     df.createOrReplaceTempView(name)

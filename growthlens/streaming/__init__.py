@@ -1,5 +1,5 @@
 """Structured Streaming jobs: event dedupe and continuous sessionization with derived tables."""
 
-from growthlens.streaming.sessions import SessionStream, dedupe_event_stream, read_event_stream, start_dedupe
+from growthlens.streaming.sessions import SessionStream, dedupe_event_stream, read_event_stream, read_order_stream, start_dedupe
 
-__all__ = ["SessionStream", "dedupe_event_stream", "read_event_stream", "start_dedupe"]
+__all__ = ["SessionStream", "dedupe_event_stream", "read_event_stream", "read_order_stream", "start_dedupe"]

@@ -9,7 +9,6 @@ from growthlens import schemas
 from growthlens.operators import sessions
 from growthlens.plans.incremental import CustomerDimensionUpsert, IncrementalDailyMarketing, IncrementalSessions
 from growthlens.plans.marts import MartBuilder
-from growthlens.sources.tables import point_table
 from tests.conftest import ts
 from tests.util import ev, events
 
@@ -103,7 +102,24 @@ def test_a_stop_before_the_table_switch_is_repaired_by_the_replay(spark, scratch
     inc = IncrementalSessions(spark, "repaired_sessions", state)
     inc.process("1", events(spark, first))
     inc.process("2", events(spark, second))
-    point_table(spark, "repaired_sessions", inc._mart_path(1))  # as a stop right after the second commit leaves it
+    inc.publish(version=1)  # as a stop right after the second commit leaves it
     assert spark.table("repaired_sessions").count() == 1
     IncrementalSessions(spark, "repaired_sessions", state).process("2", events(spark, second))
     assert _rows(spark.table("repaired_sessions")) == _rows(sessions.fact_sessions(events(spark, first + second)))
+
+
+def test_a_batch_leaves_the_files_of_other_months_untouched(spark, scratch):
+    first = [ev(f"e{m}", ts(f"2024-0{m}-10 10:00:00"), f"u{m}") for m in range(1, 7)]
+    late = [ev("x", ts("2024-03-10 10:10:00"), "u3"), ev("y", ts("2024-03-31 23:55:00"), "u1")]
+    inc = IncrementalSessions(spark, "monthly_sessions", _state(scratch))
+    inc.process("1", events(spark, first))
+    before = inc.parts()
+    inc.process("2", events(spark, late))
+    after = inc.parts()
+    assert {part for part in after if after[part] != before[part]} == {"2024-03-01"} and len(after) == 6
+    full = _rows(sessions.fact_sessions(events(spark, first + late)))
+    assert _rows(inc.mart()) == _rows(spark.table("monthly_sessions")) == full
+    # A session that a late event joins to one of the month before leaves its own month, which may then be empty.
+    bridge = [ev("z", ts("2024-04-01 00:10:00"), "u1"), ev("w", ts("2024-04-01 00:20:00"), "u9")]
+    inc.process("3", events(spark, bridge))
+    assert _rows(inc.mart()) == _rows(sessions.fact_sessions(events(spark, first + late + bridge)))

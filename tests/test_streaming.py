@@ -6,7 +6,8 @@ import tempfile
 
 from growthlens import schemas
 from growthlens.operators import experiments, marketing, sessions, staging
-from growthlens.streaming import SessionStream, read_event_stream, start_dedupe
+from growthlens.operators import orders as order_ops
+from growthlens.streaming import SessionStream, read_event_stream, read_order_stream, start_dedupe
 from tests.conftest import ts
 from tests.util import ev, events
 
@@ -74,3 +75,35 @@ def test_a_flush_does_not_end_the_closed_session_sink(spark, scratch):
         stream.flush()
     full = sessions.fact_sessions(events(spark, ROWS + later))
     assert _rows(stream.closed_sessions()) == _rows(full.drop("session_id"))
+
+
+def test_orders_may_arrive_before_or_after_their_session(spark, scratch):
+    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+
+    def order(order_id, account, time, status="delivered"):
+        return (order_id, account, status, time, None, None, None, None)
+
+    customers = spark.createDataFrame([("a1", "u1", "1", "x", "S"), ("a2", "u2", "1", "x", "S")], schemas.SHOP_CUSTOMERS)
+    lines = [("o1", 1, "p", "s", 10.5, 1.0), ("o3", 1, "p", "s", 2.0, 1.0), ("o3", 2, "p", "s", 3.0, 1.0)]
+    items = spark.createDataFrame(lines, schemas.ORDER_ITEMS)
+    arriving = [
+        # o2 and o3 come before their sessions, o4 has none, o5 is not delivered
+        [order("o2", "a2", "2024-01-09 09:00:00"), order("o3", "a1", "2024-01-12 09:00:00"), order("o4", "a1", "2024-02-01 00:00:00")],
+        [order("o1", "a1", "2024-01-01 10:10:00"), order("o5", "a1", "2024-01-01 10:10:00", "shipped")],
+        [order("o6", "a2", "2024-01-03 09:00:00"), order("o7", "a1", None)],
+    ]
+    # The last part joins u1's first session with an earlier event, so its order is credited anew.
+    parts = [ROWS[:3], ROWS[3:], [ev("e0", ts("2024-01-01 09:45:00"), "u1", source="referral")]]
+    staged = staging.stage_customers(customers), staging.stage_items(items)
+    for n, (rows, orders) in enumerate(zip(parts, arriving)):
+        _write(spark, rows, f"{root}/source/p{n}")
+        spark.createDataFrame(orders, schemas.SHOP_ORDERS).write.parquet(f"{root}/orders/p{n}")
+        # A new stream each time, as after a restart.
+        stream = SessionStream(spark, "ordered", f"{root}/state", customers=staged[0], items=staged[1])
+        sources = read_event_stream(spark, f"{root}/source/*"), read_order_stream(spark, f"{root}/orders/*")
+        stream.start(*sources, checkpoint=f"{root}/cp").awaitTermination()
+    full = sessions.fact_sessions(events(spark, sum(parts, [])))
+    every = spark.createDataFrame(sum(arriving, []), schemas.SHOP_ORDERS)
+    expected = order_ops.fact_orders(staging.stage_orders(every), *staged, full)
+    assert sorted(map(str, stream.attributed_orders().collect())) == sorted(map(str, expected.collect()))
+    assert {r.order_id for r in expected.where("session_id is not null").collect()} == {"o1", "o2", "o3", "o6"}
