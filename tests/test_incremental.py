@@ -93,6 +93,16 @@ def test_customer_upsert_moves_snapshot_and_kept_account(spark, scratch):
     assert _rows(up.mart()) == _rows(MartBuilder(raw).dim_customers)
     p1 = [r for r in up.mart().collect() if r.customer_unique_id == "p1"][0]
     assert (p1.customer_id, p1.total_orders, p1.ab_group) == ("c9", 1, "test")
+    # One new person changes one bucket, and a later order moves everyone's recency without writing anyone else.
+    before, total = up.parts(), up.mart().count()
+    up.process(
+        "b3",
+        spark.createDataFrame([("c7", "p7", "7", "w", "V")], c_schema),
+        spark.createDataFrame([("o7", "c7", "delivered", "2025-01-01 10:00:00", None, None, None, "x")], o_schema),
+    )
+    changed = {part for part, folder in up.parts().items() if before.get(part) != folder}
+    assert len(changed) == 1 and up.mart().count() == spark.table("dim_customers_incremental").count() == total + 1
+    assert [r.recency_days for r in up.mart().where("customer_unique_id = 'p1'").collect()] == [153]
 
 
 def test_a_stop_before_the_table_switch_is_repaired_by_the_replay(spark, scratch):
