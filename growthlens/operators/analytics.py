@@ -156,7 +156,7 @@ def engagement_profile(sessions: DataFrame) -> DataFrame:
     per = sessions.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"), F.max("session_start_at").alias("last_session_at")
     )
-    latest = sessions.agg(F.max("session_start_at").alias("_latest"))
+    latest = per.agg(F.max("last_session_at").alias("_latest"))
     return per.crossJoin(F.broadcast(latest)).select(
         "user_id",
         "sessions",

@@ -35,6 +35,12 @@ def _marts(spark: SparkSession, data_dir: str) -> MartBuilder:
     return MartBuilder.from_dir(spark, data_dir)
 
 
+def _with_sessions_stored(spark: SparkSession, data_dir: str) -> MartBuilder:
+    """The marts for a report on orders and daily marketing: both read sessions, which are cut and stored once."""
+    m = _marts(spark, data_dir)
+    return m.with_stored_sessions(m.fact_sessions.checkpoint())
+
+
 # ---------------------------------------------------------------- mart builds
 
 
@@ -298,20 +304,19 @@ def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each delivered order to the person's first session, if it began by the purchase."""
     m = _marts(spark, data_dir)
-    return orders.first_touch_attribution(m.fact_orders, m.fact_sessions)
+    return orders.first_touch_attribution(m.orders_with_revenue, m.fact_sessions)
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each delivered order to the person's latest session begun at or before the purchase."""
     m = _marts(spark, data_dir)
-    return orders.last_touch_attribution(m.fact_orders, m.fact_sessions)
+    return orders.last_touch_attribution(m.orders_with_revenue, m.fact_sessions)
 
 
 def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per channel under session-match, first-touch and last-touch rules."""
     m = _marts(spark, data_dir)
-    base = orders.orders_with_revenue(m.orders, m.customers, m.items)
-    return analytics.attribution_comparison(orders.credit_all_rules(base, m.fact_sessions))
+    return analytics.attribution_comparison(orders.credit_all_rules(m.orders_with_revenue, m.fact_sessions))
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +332,7 @@ def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and revenue share per customer state."""
     m = _marts(spark, data_dir)
-    return analytics.revenue_by_state(m.fact_orders, m.all_customers)
+    return analytics.revenue_by_state(m.orders_with_revenue, m.all_customers)
 
 
 def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,18 +344,18 @@ def delivery_performance_by_state(spark: SparkSession, data_dir: str) -> DataFra
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime revenue, orders and average order value per person."""
-    return analytics.customer_lifetime_value(_marts(spark, data_dir).fact_orders)
+    return analytics.customer_lifetime_value(_marts(spark, data_dir).orders_with_revenue)
 
 
 def channel_first_touch_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers, orders, revenue and revenue per buyer by the channel of each buyer's first session."""
     m = _marts(spark, data_dir)
-    return analytics.channel_first_touch_ltv(m.fact_orders, m.fact_sessions)
+    return analytics.channel_first_touch_ltv(m.orders_with_revenue, m.fact_sessions)
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first-purchase week, the share of its buyers ordering in each later week."""
-    return analytics.weekly_cohort_retention(_marts(spark, data_dir).fact_orders)
+    return analytics.weekly_cohort_retention(_marts(spark, data_dir).orders_with_revenue)
 
 
 def attribution_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +392,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person joining segment, arm, order value and web engagement."""
     m = _marts(spark, data_dir)
-    return analytics.customer_360(m.dim_customers, m.fact_orders, m.fact_sessions)
+    return analytics.customer_360(m.dim_customers, m.orders_with_revenue, m.fact_sessions)
 
 
 # ---------------------------------------------------------------- marketing
@@ -418,21 +423,19 @@ def estimate_marketing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roas_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on ad spend per channel and overall."""
-    m = _marts(spark, data_dir)
+    m = _with_sessions_stored(spark, data_dir)
     return analytics.roas_by_channel(m.fact_orders, m.fact_daily_marketing)
 
 
 def dim_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel dimension over the order and daily marketing marts."""
-    m = _marts(spark, data_dir)
+    m = _with_sessions_stored(spark, data_dir)
     return analytics.dim_channels(m.fact_orders, m.fact_daily_marketing)
 
 
 def channel_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-channel scorecard of spend, sessions, orders, revenue and ROAS."""
-    m = _marts(spark, data_dir)
-    # Orders and daily marketing both read the sessions; stored once, the clickstream is cut into sessions once.
-    m.with_stored_sessions(m.fact_sessions.checkpoint())
+    m = _with_sessions_stored(spark, data_dir)
     return analytics.channel_performance_daily(m.fact_orders, m.fact_daily_marketing)
 
 

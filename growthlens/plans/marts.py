@@ -70,6 +70,11 @@ class MartBuilder:
     def fact_sessions(self) -> DataFrame:
         return sessions.fact_sessions(self.events, bucket_minutes=self.bucket_minutes)
 
+    @cached_property
+    def orders_with_revenue(self) -> DataFrame:
+        """The order mart's orders without their sessions, for reports that do not need the clickstream."""
+        return orders.orders_with_revenue(self.orders, self.customers, self.items)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
         return orders.fact_orders(self.orders, self.customers, self.items, self.fact_sessions)

@@ -41,5 +41,10 @@ def test_session_reports_and_orders_read_their_tables_once(spark, data_root):
     for job in (jobs.sessions_to_purchase, jobs.session_stage_flags):
         assert _plan(job(spark, d)).count("FileScan") == 1
     assert _plan(jobs.ab_test_sequential_by_day(spark, d)).count("web_events.parquet") == 1
-    assert "web_events.parquet" not in _plan(jobs.channel_performance_daily(spark, d))  # it reads stored sessions
+    for job in (jobs.channel_performance_daily, jobs.roas_by_channel, jobs.dim_channels):
+        assert "web_events.parquet" not in _plan(job(spark, d))  # they read stored sessions
+    for job in (jobs.customer_lifetime_value, jobs.revenue_by_state, jobs.weekly_cohort_retention):
+        assert "web_events.parquet" not in _plan(job(spark, d))  # they need no sessions
+    for job in (jobs.customer_360, jobs.first_touch_attribution, jobs.channel_first_touch_ltv):
+        assert _plan(job(spark, d)).count("web_events.parquet") == 1
     assert _plan(MartBuilder.from_dir(spark, d).fact_orders).count("shop_orders.parquet") == 1
