@@ -25,10 +25,11 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(rf" ?[^\W\d_İ]++(?![\w\x80-\U0010ffff])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]").findall
 
 
-def _byte_letters() -> dict[int, int]:
-    """The printable character that byte-level models use for each byte that is not printable itself."""
+def _byte_letters() -> str:
+    """The character that byte-level models use for each byte: itself if printable, else one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    return {byte: 0x100 + n for n, byte in enumerate(b for b in range(0x100) if b not in printable)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(0x100))
 
 
 class TextEncoder(dict):
@@ -70,7 +71,7 @@ class TextEncoder(dict):
             text = piece.lower() if plain else self._normalizer.normalize_str(piece)
         body = text[1:] if text[:1] == " " else text
         if body.isalpha():  # one word: only its bytes need mapping
-            word = body.encode().decode("latin-1").translate(self._letters)
+            word = body if body.isascii() else body.encode().decode("latin-1").translate(self._letters)
             ids = [t.id for t in self._model.tokenize(self._lead + word if body is not text else word)]
         elif self._special(piece):
             ids = self._whole.encode(piece, add_special_tokens=False).ids
