@@ -17,6 +17,8 @@ from growthlens.functions.timeexpr import day_of
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Sketches of 2^14 bytes a day err by 0.8% (one standard deviation), merged ones too.
+SKETCH_LG_K = 14
 
 
 def approx_daily_unique_visitors(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -51,3 +53,45 @@ def approx_session_duration_quantiles(sessions: DataFrame, accuracy: int = QUANT
             F.col("_q")[2].cast("long").alias("p99"),
         )
     )
+
+
+def daily_visitor_sketches(events: DataFrame) -> DataFrame:
+    """One row per date of an event: a distinct-count sketch of its visitors, which merges with those of other days."""
+    # Ids are hashed first, since sketches pass over empty text.
+    return (
+        events.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy(day_of("timestamp").alias("date"))
+        .agg(F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_LG_K).alias("visitors"))
+    )
+
+
+def merge_daily_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored daily sketches with the new ones merged in; days without new ones keep theirs as they are."""
+    merged = stored.join(new.select("date"), "date", "left_semi").unionByName(new).groupBy("date")
+    return stored.join(new.select("date"), "date", "left_anti").unionByName(
+        merged.agg(F.hll_union_agg("visitors").alias("visitors"))
+    )
+
+
+def active_visitors(daily: DataFrame) -> DataFrame:
+    """Per date of the daily sketches: distinct visitors of that day and of the 7 and 30 days that end with it.
+
+    Each day's sketch is sent to the 30 dates whose figures it counts in, so the
+    work depends on the number of days alone.
+    """
+
+    def estimate(days: int):
+        return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_after") < days, F.col("visitors"))))
+
+    return (
+        daily.withColumn("_after", F.explode(F.sequence(F.lit(0), F.lit(29))))
+        .groupBy(F.date_add("date", F.col("_after")).alias("date"))
+        .agg(
+            estimate(1).alias("daily"),
+            estimate(7).alias("weekly"),
+            estimate(30).alias("monthly"),
+            F.count_if(F.col("_after") == 0).alias("_days"),
+        )
+        .where(F.col("_days") > 0)
+        .drop("_days")
+    )

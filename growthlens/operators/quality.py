@@ -213,3 +213,69 @@ def verify_raw_data(
             ),
         )
     )
+
+
+def recover_users(events: DataFrame) -> DataFrame:
+    """Each event once, with a missing user taken from its raw session where that names exactly one.
+
+    ``recovered`` tells which users were filled in.  Only events that lack a user
+    take part in the join, so a session id that many events share moves few rows.
+    """
+    once = events.dropDuplicates(["event_id"])
+    lacks = F.col("user_id").isNull() & F.col("session_id").isNotNull()
+    owners = (
+        events.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.min("user_id").alias("_owner"), F.max("user_id").alias("_other"))
+        .where(F.col("_owner") == F.col("_other"))
+        .select("session_id", "_owner")
+    )
+    found = (
+        once.where(lacks)
+        .join(owners, "session_id", "left")
+        .withColumn("user_id", F.col("_owner"))
+        .select(*events.columns, F.col("_owner").isNotNull().alias("recovered"))
+    )
+    return once.where(~lacks).withColumn("recovered", F.lit(False)).unionByName(found)
+
+
+#: One bit for each hour of the day.
+ALL_HOURS = 2**24 - 1
+
+
+def crawlers(events: DataFrame) -> DataFrame:
+    """Users seen in every hour of the day, over all days together, who never placed an order."""
+    hour = F.call_function("shiftleft", F.lit(1), F.hour("timestamp"))
+    ordered = F.count_if(F.col("event_type") == "order_placed")
+    return (
+        events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("user_id")
+        .agg(F.bit_or(hour).alias("_hours"), ordered.alias("_orders"))
+        .where((F.col("_hours") == ALL_HOURS) & (F.col("_orders") == 0))
+        .select("user_id")
+    )
+
+
+def mark_crawler_sessions(sessions: DataFrame, crawler_users: DataFrame) -> DataFrame:
+    """Sessions with ``is_crawler``: whether their user is one of ``crawler_users``."""
+    marks = crawler_users.withColumn("is_crawler", F.lit(True))
+    return sessions.join(marks, "user_id", "left").select(
+        *sessions.columns, F.coalesce("is_crawler", F.lit(False)).alias("is_crawler")
+    )
+
+
+def crawler_distortion(screened: DataFrame, crawler_sessions: DataFrame) -> DataFrame:
+    """Per traffic source: sessions, those of crawlers, and the conversion rate with and without them."""
+    both = screened.withColumn("_c", F.lit(0)).unionByName(crawler_sessions.withColumn("_c", F.lit(1)))
+    return (
+        both.groupBy("traffic_source")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("_c").alias("crawler_sessions"), F.sum("is_converted").alias("_all"),
+             F.sum(F.when(F.col("_c") == 0, F.col("is_converted"))).alias("_screened"))
+        .select(
+            "traffic_source",
+            "sessions",
+            "crawler_sessions",
+            safe_ratio(F.col("_all"), F.col("sessions")).alias("conversion_rate"),
+            safe_ratio(F.col("_screened"), F.col("sessions") - F.col("crawler_sessions"), None).alias("screened_conversion_rate"),
+        )
+    )

@@ -178,6 +178,67 @@ def tag_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int =
     )
 
 
+def number_events(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
+    """Each event's ``minutes_since_previous``, ``session_index`` and ``session_id``, from one scan and one sort.
+
+    Gives the same numbers as ``tag_sessions`` without the session's first
+    touch.  The minutes in which a user was active within a time bucket fit the
+    bits of one number, so buckets are summed up without sorting events.  What
+    that gives, one row per user and bucket, joins events that stay in the order
+    their window needed.
+    """
+    if not 0 < bucket_minutes <= 64:
+        raise ValueError("bucket_minutes must be from 1 to 64, the bits of a number")
+    e = (
+        clean_gap_events(events)
+        .select("event_id", "user_id", "timestamp")
+        .withColumn("_minute", epoch_minute("timestamp"))
+        .withColumn("_bucket", F.floor(F.col("_minute") / F.lit(bucket_minutes)))
+        .where(F.col("_bucket").isNotNull())
+        .repartition("user_id", "_bucket")
+    )
+    w = Window.partitionBy("user_id", "_bucket").orderBy("timestamp", "event_id")
+    gaps = F.when(F.col("_minute") - F.col("_prev_minute") > gap_minutes, 1).otherwise(0)
+    ordered = (
+        e.withColumn("_copy", F.coalesce(F.lag("event_id").over(w) == F.col("event_id"), F.lit(False)))
+        .withColumn("_prev_minute", F.lag("_minute").over(w))
+        .withColumn("_gaps", F.sum(gaps).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    return (
+        ordered.where(~F.col("_copy"))
+        .join(_place_buckets(e, gap_minutes, bucket_minutes), ["user_id", "_bucket"])
+        .withColumn("minutes_since_previous", F.col("_minute") - F.coalesce("_prev_minute", "_prev_last_minute"))
+        .withColumn("session_index", F.col("_index") + F.col("_gaps"))
+        .withColumn("session_id", surrogate_key("user_id", "session_index"))
+        .select("event_id", "user_id", "timestamp", "minutes_since_previous", "session_index", "session_id")
+    )
+
+
+def _place_buckets(e: DataFrame, gap_minutes: int, bucket_minutes: int) -> DataFrame:
+    """Per user and bucket: the last active minute before it, and the number of the session its first event is in."""
+    bit = F.col("_minute") - F.col("_bucket") * F.lit(bucket_minutes)
+    active = F.filter(F.sequence(F.lit(0), F.lit(bucket_minutes - 1)), lambda i: F.getbit("_active", i) == 1)
+    buckets = (
+        e.groupBy("user_id", "_bucket")
+        .agg(
+            F.min("_minute").alias("_first_minute"),
+            F.max("_minute").alias("_last_minute"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias("_active"),
+            F.expr("count(event_id, timestamp)").alias("_events"),
+        )
+        # True of every bucket.  It keeps the columns the same as on the events' own side, so Spark reuses their scan and shuffle.
+        .where(F.col("_events") > 0)
+        .withColumn("_minutes", active)
+        .withColumn("_splits", F.size(F.filter("_minutes", lambda m, i: m - F.get("_minutes", i - 1) > gap_minutes)))
+    )
+    wu = Window.partitionBy("user_id").orderBy("_bucket")
+    opens = F.when(F.col("_first_minute") - F.col("_prev_last_minute") <= gap_minutes, 0).otherwise(1)
+    so_far = F.sum(opens + F.col("_splits")).over(wu.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return buckets.withColumn("_prev_last_minute", F.lag("_last_minute").over(wu)).select(
+        "user_id", "_bucket", "_prev_last_minute", (so_far - F.col("_splits")).alias("_index")
+    )
+
+
 def fact_sessions(events: DataFrame, gap_minutes: int = 30, bucket_minutes: int = 60) -> DataFrame:
     """The session mart from 30-minute inactivity sessions (see module doc).
 

@@ -842,3 +842,37 @@ def _staging_dictionary_sql() -> str:
 
 
 STAGING_DICTIONARY_SQL = _staging_dictionary_sql()
+
+RECOVER_EVENT_USERS_SQL = """
+WITH once AS (SELECT DISTINCT ON (event_id) * FROM web_events),
+owners AS (
+  SELECT session_id, min(user_id) AS owner FROM web_events
+  WHERE session_id IS NOT NULL AND user_id IS NOT NULL GROUP BY session_id HAVING count(DISTINCT user_id) = 1
+)
+SELECT event_id, timestamp, coalesce(user_id, owner) AS user_id, session_id, event_type, page_url, source, device,
+       user_id IS NULL AND owner IS NOT NULL AS recovered
+FROM once LEFT JOIN owners USING (session_id)
+"""
+
+SCREEN_CRAWLER_TRAFFIC_SQL = f"""
+WITH {GAP_SESSIONS_CTE},
+crawlers AS (
+  SELECT user_id FROM web_events WHERE timestamp IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id
+  HAVING count(DISTINCT hour(timestamp)) = 24 AND NOT coalesce(bool_or(event_type = 'order_placed'), false)
+),
+marked AS (SELECT *, user_id IN (SELECT user_id FROM crawlers) AS crawler FROM fs)
+SELECT traffic_source, count(*) AS sessions, count(*) FILTER (WHERE crawler) AS crawler_sessions,
+       avg(is_converted) AS conversion_rate, avg(is_converted) FILTER (WHERE NOT crawler) AS screened_conversion_rate
+FROM marked GROUP BY traffic_source
+"""
+
+ACTIVE_VISITORS_SQL = """
+WITH seen AS (
+  SELECT DISTINCT CAST(timestamp AS DATE) AS date, user_id FROM web_events WHERE timestamp IS NOT NULL AND user_id IS NOT NULL
+),
+days AS (SELECT DISTINCT date FROM seen)
+SELECT d.date, count(DISTINCT user_id) FILTER (WHERE s.date = d.date) AS daily,
+       count(DISTINCT user_id) FILTER (WHERE s.date > d.date - 7) AS weekly, count(DISTINCT user_id) AS monthly
+FROM days d JOIN seen s ON s.date <= d.date AND s.date > d.date - 30
+GROUP BY d.date
+"""

@@ -8,6 +8,7 @@ storing failing rows in a ``<mart>_test_failures`` table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from growthlens.operators import (
 from growthlens.plans.checks import run_data_tests
 from growthlens.plans.marts import MartBuilder
 from growthlens.sources.raw import read_raw, read_raw_tables
-from growthlens.sources.tables import publish_view, save_table
+from growthlens.sources.tables import publish_view, save_table, save_tables
 
 
 def _marts(spark: SparkSession, data_dir: str) -> MartBuilder:
@@ -123,13 +124,16 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the four marts and export each as headed CSV in its own folder under ``target``."""
+    """Build the four marts and export each as headed CSV in its own new folder under ``target``.
+
+    Without a ``target``, every export gets a new folder in the warehouse.
+    """
     from growthlens.plans.star_schema import build_star_schema as build
     from growthlens.sources.csv_io import export_csv
     from growthlens.sources.tables import warehouse_root
 
     built = build(spark, data_dir, run_tests=False)
-    return export_csv(built.marts, target or f"{warehouse_root(spark)}/exports")
+    return export_csv(built.marts, target or f"{warehouse_root(spark)}/exports/{uuid.uuid4().hex}")
 
 
 # ---------------------------------------------------------------- staging and checks
@@ -153,11 +157,30 @@ def publish_staging_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check raw clickstream rows: store clean rows and quarantined rows with their reason."""
-    checked = save_table(quality.event_rejections(read_raw(spark, data_dir, "web_events")), "web_events_checked")
-    save_table(checked.where(F.col("reason").isNull()).drop("reason"), "stg_web_events")
-    quarantine = save_table(checked.where(F.col("reason").isNotNull()), "web_events_quarantine")
-    return quarantine.select("event_id", "reason")
+    """Check raw clickstream rows: store clean rows and quarantined rows with their reason, in one write."""
+    checked = quality.event_rejections(read_raw(spark, data_dir, "web_events"))
+    table = F.when(F.col("reason").isNull(), "stg_web_events").otherwise("web_events_quarantine")
+    columns = {"stg_web_events": checked.drop("reason").columns, "web_events_quarantine": checked.columns}
+    stored = save_tables(checked.withColumn("_table", table), "_table", columns)
+    return stored["web_events_quarantine"].select("event_id", "reason")
+
+
+def recover_event_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in missing users from their raw session and store the events in ``web_events_recovered``."""
+    return save_table(quality.recover_users(read_raw(spark, data_dir, "web_events")), "web_events_recovered")
+
+
+def screen_crawler_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sessions of people in ``fact_sessions_screened``, apart from those of crawlers; compare conversion.
+
+    The sessions of crawlers go to ``crawler_sessions``.
+    """
+    m = _marts(spark, data_dir)
+    marked = quality.mark_crawler_sessions(m.fact_sessions, quality.crawlers(m.events))
+    table = F.when(F.col("is_crawler"), "crawler_sessions").otherwise("fact_sessions_screened")
+    columns = m.fact_sessions.columns
+    stored = save_tables(marked.withColumn("_table", table), "_table", {"fact_sessions_screened": columns, "crawler_sessions": columns})
+    return quality.crawler_distortion(stored["fact_sessions_screened"], stored["crawler_sessions"])
 
 
 def assign_ab_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +262,7 @@ def ab_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its user's gap-session number and session id."""
-    return sessions.event_session_tags(_marts(spark, data_dir).tagged_events)
+    return sessions.event_session_tags(sessions.number_events(read_raw(spark, data_dir, "web_events")))
 
 
 def events_with_session_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:

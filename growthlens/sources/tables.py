@@ -29,7 +29,7 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{name}"
 
 
-_BUILDS = "name string, finished long, path string"
+_BUILDS = "name string, finished long, path string, columns array<string>"
 
 
 def save_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
@@ -40,14 +40,38 @@ def save_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     results that read an earlier build stay readable.
     """
     spark = df.sparkSession
-    location = table_location(spark, name, root)
-    build = uuid.uuid4().hex
-    path = f"{location}/build-{build}"
+    path = f"{table_location(spark, name, root)}/build-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    record = spark.createDataFrame([(name, time.time_ns(), path)], _BUILDS)
-    record.coalesce(1).write.json(f"{location}/_builds/{build}")
-    point_table(spark, name, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _finish_build(spark, name, path, df.schema, root)
+
+
+def save_tables(df: DataFrame, by: str, tables: dict[str, list[str]], root: str | None = None) -> dict[str, DataFrame]:
+    """Store the rows of ``df`` in several tables with a single write, and return each table's stored rows.
+
+    Column ``by`` names the table of each row; ``tables`` lists the columns of
+    every table.  A table that gets no rows is stored empty.
+    """
+    spark = df.sparkSession
+    path = f"{table_location(spark, next(iter(tables)), root)}/build-{uuid.uuid4().hex}"
+    df.where(F.col(by).isin(*tables)).write.partitionBy(by).parquet(path)
+    rows = df.drop(by).schema
+    # Read from the folders' names alone.
+    filled = {r[by] for r in spark.read.schema(f"{by} string").parquet(path).distinct().collect()}
+    stored = {}
+    for name, columns in tables.items():
+        folder = f"{path}/{by}={name}"
+        if name not in filled:
+            spark.createDataFrame([], rows).write.parquet(folder)
+        stored[name] = _finish_build(spark, name, folder, StructType([rows[c] for c in columns]), root)
+    return stored
+
+
+def _finish_build(spark: SparkSession, name: str, path: str, columns: StructType, root: str | None) -> DataFrame:
+    """Record a build whose files are complete and make the table read its ``columns``."""
+    record = spark.createDataFrame([(name, time.time_ns(), path, columns.fieldNames())], _BUILDS)
+    record.coalesce(1).write.json(f"{table_location(spark, name, root)}/_builds/{uuid.uuid4().hex}")
+    point_table(spark, name, path, columns.fieldNames())
+    return spark.read.schema(columns).parquet(path)
 
 
 def _in_catalog(spark: SparkSession, name: str) -> str:
@@ -60,19 +84,19 @@ _OVERTAKEN = ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND", "TABLE_
 _ATTEMPTS = 50
 
 
-def point_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make the catalog table ``name`` read the Parquet files at ``path``; no files are removed.
+def point_table(spark: SparkSession, name: str, path: str, columns: list[str]) -> None:
+    """Make the catalog table ``name`` read ``columns`` of the Parquet files at ``path``; no files are removed.
 
     A table with the same columns is switched in one step.  Only a change of
     columns needs a new table.
     """
     table = _in_catalog(spark, name)
-    columns = spark.read.parquet(path).schema
+    schema = spark.read.parquet(path).select(*[f"`{c}`" for c in columns]).schema
     for attempt in range(_ATTEMPTS):
         try:
             if not spark.catalog.tableExists(table):
-                spark.catalog.createTable(table, path=path, source="parquet")
-            elif spark.table(table).schema == columns:
+                spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+            elif spark.table(table).schema == schema:
                 spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
                 spark.catalog.refreshTable(table)
             else:
@@ -91,7 +115,9 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     if spark.catalog.tableExists(table):
         return spark.table(table)
     builds = spark.read.schema(_BUILDS).json(f"{table_location(spark, name, root)}/_builds/*/*.json")
-    return spark.read.parquet(builds.orderBy(F.desc("finished")).first()["path"])
+    latest = builds.orderBy(F.desc("finished")).first()
+    rows = spark.read.parquet(latest["path"])
+    return rows.select(*[f"`{c}`" for c in latest["columns"] or rows.columns])
 
 
 def publish_files(spark: SparkSession, name: str, folders: list[str], schema: StructType) -> None:

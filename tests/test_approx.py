@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 from pyspark.sql import functions as F
 
 from growthlens.operators import approx
+from growthlens.plans import duckdb_sql
+from growthlens.plans.incremental import DailyVisitors
 from growthlens.plans.marts import MartBuilder
 from growthlens.sources.raw import read_raw
+from growthlens.testing import duckdb_connection
+from tests.conftest import ts
+from tests.util import ev, events
 
 
 def test_distinct_counts_within_five_percent(spark, data_root):
@@ -49,3 +55,32 @@ def test_quantiles_are_actual_values_near_their_rank(spark, data_root):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, "not an actual duration"
             assert min(abs(k - target) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_active_visitors_from_stored_days_within_five_percent(spark, data_root, scratch):
+    for dataset in ("sf0.01", "odd"):
+        d = f"{data_root}/{dataset}"
+        raw = read_raw(spark, d, "web_events")
+        daily = DailyVisitors(spark, state_dir=tempfile.mkdtemp(prefix="state-", dir=scratch))
+        for n in range(2):  # every day gets late events from the second batch
+            daily.process(f"b{n}", raw.where(F.abs(F.hash("event_id")) % 2 == n))
+        daily.process("b1", raw)  # a batch that is committed already changes nothing
+        exact = {r[0]: r[1:] for r in duckdb_connection(d).execute(duckdb_sql.ACTIVE_VISITORS_SQL).fetchall()}
+        got = {r.date: (r.daily, r.weekly, r.monthly) for r in approx.active_visitors(daily.mart()).collect()}
+        assert got.keys() == exact.keys()
+        assert all(abs(g - e) <= 0.05 * e for day in exact for g, e in zip(got[day], exact[day]))
+
+
+def test_a_batch_changes_only_the_days_and_months_of_its_events(spark, scratch):
+    daily = DailyVisitors(spark, state_dir=tempfile.mkdtemp(prefix="state-", dir=scratch))
+    assert approx.active_visitors(daily.mart()).count() == 0
+    first = [ev("a", ts("2024-01-05 10:00:00"), "u1"), ev("b", ts("2024-01-06 10:00:00"), "u1"), ev("c", ts("2024-02-04 10:00:00"), "")]
+    daily.process("b0", events(spark, first))
+    before, months = {r.date.isoformat(): r.visitors for r in daily.mart().collect()}, daily.parts()
+    late = [ev("d", ts("2024-01-06 23:59:59"), "u2"), ev("e", None, "u3"), ev("f", ts("2024-01-07 00:00:00"), None)]
+    daily.process("b1", events(spark, late + first[1:2]))
+    after = {r.date.isoformat(): r.visitors for r in daily.mart().collect()}
+    assert {day for day in after if after[day] != before.get(day)} == {"2024-01-06"}
+    assert {m for m, folder in daily.parts().items() if months[m] != folder} == {"2024-01-01"}
+    got = {r.date.isoformat(): (r.daily, r.weekly, r.monthly) for r in approx.active_visitors(daily.mart()).collect()}
+    assert got == {"2024-01-05": (1, 1, 1), "2024-01-06": (2, 2, 2), "2024-02-04": (1, 1, 3)}

@@ -7,6 +7,8 @@ import decimal
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from growthlens import schemas
@@ -14,7 +16,7 @@ from growthlens.operators import staging
 from growthlens.plans import jobs
 from growthlens.sources.csv_io import export_csv, ingest_directory, read_csv
 from growthlens.sources.raw import read_raw
-from growthlens.sources.tables import publish_view, read_table, save_table
+from growthlens.sources.tables import publish_view, read_table, save_table, save_tables
 from tests.conftest import ts
 from tests.util import ev, events
 
@@ -31,9 +33,10 @@ def test_export_round_trip_keeps_microseconds_nulls_and_empty_text(spark, scratc
     assert report == {"fact_sessions": 2}
     back = read_csv(spark, f"{target}/fact_sessions", schemas.FACT_SESSIONS)
     assert sorted(back.collect()) == sorted(df.collect())
-    # a second export replaces the first
-    export_csv({"fact_sessions": df.limit(1)}, target)
-    assert read_csv(spark, f"{target}/fact_sessions", schemas.FACT_SESSIONS).count() == 1
+    # a second export to the same folder is refused and leaves the first as it is
+    with pytest.raises(AnalysisException):
+        export_csv({"fact_sessions": df.limit(1)}, target)
+    assert read_csv(spark, f"{target}/fact_sessions", schemas.FACT_SESSIONS).count() == 2
 
 
 def test_ingest_directory_upper_cases_and_keeps_leading_zeros(spark, scratch):
@@ -137,3 +140,19 @@ def test_builds_at_the_same_time_all_succeed_and_readers_find_a_complete_one(spa
     assert read_table(spark, "built_together", root).columns == ["id"]
     spark.sql("DROP TABLE built_together")
     assert read_table(spark, "built_together", root).count() == 7
+
+
+def test_one_write_serves_several_tables(spark, scratch):
+    root = f"{scratch}/divided"
+    tables = {"small_numbers": ["id"], "large_numbers": ["id", "note"], "no_numbers": ["note"]}
+    rows = spark.range(10).withColumn("note", F.lit("x")).withColumn("_table", F.when(F.col("id") < 4, "small_numbers").otherwise("large_numbers"))
+    for _ in range(2):
+        stored = save_tables(rows, "_table", tables, root)
+        assert {n: (t.count(), t.columns) for n, t in stored.items()} == {
+            "small_numbers": (4, ["id"]), "large_numbers": (6, ["id", "note"]), "no_numbers": (0, ["note"])
+        }
+    for name, columns in tables.items():
+        assert spark.table(name).columns == columns and spark.table(name).count() == stored[name].count()
+        spark.sql(f"DROP TABLE {name}")
+        assert read_table(spark, name, root).columns == columns
+        assert read_table(spark, name, root).count() == stored[name].count()

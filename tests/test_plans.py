@@ -48,3 +48,18 @@ def test_session_reports_and_orders_read_their_tables_once(spark, data_root):
     for job in (jobs.customer_360, jobs.first_touch_attribution, jobs.channel_first_touch_ltv):
         assert _plan(job(spark, d)).count("web_events.parquet") == 1
     assert _plan(MartBuilder.from_dir(spark, d).fact_orders).count("shop_orders.parquet") == 1
+
+
+def test_event_numbering_scans_and_sorts_the_events_once(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = jobs.tag_event_sessions(spark, f"{data_root}/sf0.001")
+        df.collect()
+        plan = _plan(df).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    assert len(re.findall(r"Sort \[[^]]*event_id", plan)) == 1
+    # Besides them, only rows of one user and bucket are sorted: for their window and for the join.
+    assert len(re.findall(r"Sort \[", plan)) == 3

@@ -60,3 +60,27 @@ def test_event_rejections_reasons(spark):
     got = sorted((r.event_id, r.reason) for r in quality.event_rejections(events(spark, rows)).collect() if r.reason)
     assert got == [("a", "null_timestamp"), ("b", "null_user"), ("c", "null_session"), ("d", "unknown_event_type"),
                    ("e", "repeated"), ("e", "repeated")]
+
+
+def test_crawlers_are_seen_in_every_hour_and_never_order(spark):
+    def day(user, hours, kind="page_view"):
+        times = [datetime.datetime(2024, 3, 1 + h % 3, h, 30) for h in hours]
+        return [ev(f"{user}{h}", t, user, kind=kind if h == 5 else "page_view") for h, t in zip(hours, times)]
+
+    rows = day("bot", range(24)) + day("sleeper", range(23)) + day("buyer", range(24), "order_placed") + day("odd", range(24), None)
+    assert sorted(r.user_id for r in quality.crawlers(events(spark, rows)).collect()) == ["bot", "odd"]
+
+
+def test_a_session_gives_its_only_user_to_events_without_one(spark):
+    t = datetime.datetime(2024, 3, 1)
+    rows = [
+        ev("a", t, "u1", "one"), ev("b", None, None, "one"), ev("b", None, None, "one"),
+        ev("c", t, "u1", "two"), ev("d", t, "U1", "two"), ev("e", t, None, "two"),
+        ev("f", t, None, None), ev("g", t, "u3", None), ev("h", t, None, "nobody"),
+    ]
+    got = {r.event_id: (r.user_id, r.recovered) for r in quality.recover_users(events(spark, rows)).collect()}
+    assert got == {
+        "a": ("u1", False), "b": ("u1", True), "c": ("u1", False), "d": ("U1", False), "e": (None, False),
+        "f": (None, False), "g": ("u3", False), "h": (None, False),
+    }
+    assert quality.recover_users(events(spark, rows)).count() == 8

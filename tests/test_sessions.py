@@ -114,6 +114,11 @@ def test_bucketed_tagging_matches_brute_force(spark):
             for r in sessions.tag_sessions(df, bucket_minutes=bucket).collect()
         }
         assert got == expected, f"bucket {bucket}"
+    tags = [tuple(r) for r in sessions.event_session_tags(sessions.tag_sessions(df)).collect()]
+    for bucket, gap in ((1, 30), (7, 30), (60, 30), (64, 5), (60, 5)):
+        got = [tuple(r) for r in sessions.event_session_tags(sessions.number_events(df, gap, bucket)).collect()]
+        want = tags if gap == 30 else [tuple(r) for r in sessions.event_session_tags(sessions.tag_sessions(df, gap)).collect()]
+        assert sorted(got) == sorted(want), f"gap {gap}, bucket {bucket}"
 
 
 def test_session_ids_are_hash_of_user_and_number(spark):
