@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 import decimal
 import os
+import random
+import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from growthlens import schemas
 from growthlens.operators import staging
 from growthlens.plans import jobs
-from growthlens.sources.csv_io import export_csv, ingest_directory, read_csv
+from growthlens.sources.csv_io import export_csv, ingest_directory, read_csv, read_csv_inferred
 from growthlens.sources.raw import read_raw
 from growthlens.sources.tables import publish_view, read_table, save_table, save_tables
 from tests.conftest import ts
@@ -156,3 +159,34 @@ def test_one_write_serves_several_tables(spark, scratch):
         spark.sql(f"DROP TABLE {name}")
         assert read_table(spark, name, root).columns == columns
         assert read_table(spark, name, root).count() == stored[name].count()
+
+
+def test_large_files_with_line_breaks_in_values_are_read_in_parts(spark, scratch):
+    rng = random.Random(3)
+    texts = ["plain", "two\nlines", 'a "quoted"\n\n"word"', "", '"', "comma,\n", "\n", "x" * 3000 + "\n" * 40 + "y" * 3000]
+    for ending in ("\n", "\r\n"):
+        folder = tempfile.mkdtemp(prefix="large-", dir=scratch)
+        for part in range(2):
+            with open(f"{folder}/part-{part}.csv", "w", newline="") as f:
+                out = csv.writer(f, lineterminator=ending)
+                out.writerow(["n", "zip", "text", "two\nline name"])
+                out.writerows([part * 1000 + n, f"0{n}", rng.choice(texts), n / 4] for n in range(1000))
+        want = read_csv_inferred(spark, folder)
+        limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)  # shorter than some values
+        try:
+            got = read_csv_inferred(spark, folder, split_bytes=5000)
+            assert got.rdd.getNumPartitions() > 4
+            assert got.dtypes == want.dtypes
+            assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+        assert want.count() == 2000
+
+
+def test_stray_quotes_do_not_join_records_of_large_files(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="inches-", dir=scratch)
+    with open(f"{folder}/pipes.csv", "w") as f:
+        f.write("n,size\n" + "".join(f'{n},{n}" pipe\n' for n in range(100)))
+    got = read_csv_inferred(spark, folder, split_bytes=100)
+    assert sorted(map(tuple, got.collect())) == [(n, f'{n}" pipe') for n in range(100)]
