@@ -8,10 +8,10 @@ broadcast single row, which is bounded whatever the data size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.rules import safe_ratio
+from growthlens.functions.rules import money, safe_ratio
 from growthlens.functions.timeexpr import day_of, month_of
 
 
@@ -239,6 +239,58 @@ def weekly_cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def channel_payback(orders: DataFrame, sessions: DataFrame, spend: DataFrame) -> DataFrame:
+    """Revenue of each month's new buyers, month by month, against the ad spend of the month that won them.
+
+    A buyer belongs to the month of their first order and to the channel of their
+    earliest session, or to 'Direct/Unknown' if that session has no source or
+    began after the order.  Each month and channel with buyers or spend has a row
+    for every month up to the latest order's; ``revenue`` adds up to its end.
+    People are summed up before any join, and what follows has a few rows a month.
+    """
+    months = F.months_between("_month", "cohort_month").cast("int")
+    monthly = orders.groupBy("customer_unique_id", month_of("purchase_at").alias("_month")).agg(
+        F.sum("revenue").alias("_revenue"), F.min("purchase_at").alias("_at")
+    )
+    buyers = monthly.groupBy("customer_unique_id").agg(F.min("_at").alias("_first_at"))
+    touch = F.struct(F.col("session_start_at").alias("at"), F.col("traffic_source").alias("source"))
+    first = sessions.groupBy(F.col("user_id").alias("customer_unique_id")).agg(
+        F.min_by(touch, F.struct("session_start_at", "session_id")).alias("_touch")
+    )
+    channel = F.coalesce(F.when(F.col("_touch.at") <= F.col("_first_at"), F.col("_touch.source")), F.lit("Direct/Unknown"))
+    cohorts = buyers.join(first, "customer_unique_id", "left").select(
+        "customer_unique_id", month_of("_first_at").alias("cohort_month"), channel.alias("channel")
+    )
+    earned = (
+        monthly.join(cohorts, "customer_unique_id")
+        .groupBy("cohort_month", "channel", months.alias("months_since"))
+        .agg(F.sum("_revenue").alias("_revenue"), F.count(F.lit(1)).alias("_buyers"))
+    )
+    spent = spend.groupBy(month_of("date").alias("cohort_month"), F.col("source").alias("channel")).agg(
+        F.sum(F.coalesce(money("cost", 20), F.lit(0))).cast("decimal(30,2)").alias("spend")
+    )
+    # In their first month all buyers of a cohort order.
+    size = earned.where("months_since = 0").select("cohort_month", "channel", F.col("_buyers").alias("buyers"))
+    latest = orders.agg(month_of(F.max("purchase_at")).alias("_month"))
+    so_far = Window.partitionBy("cohort_month", "channel").orderBy("months_since")
+    return (
+        size.join(spent, ["cohort_month", "channel"], "full")
+        .crossJoin(F.broadcast(latest))  # one row
+        .where(F.col("cohort_month") <= F.col("_month"))
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), months)))
+        .join(earned.drop("_buyers"), ["cohort_month", "channel", "months_since"], "left")
+        .select(
+            "cohort_month",
+            "channel",
+            "months_since",
+            F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"),
+            F.coalesce("spend", F.lit(0)).cast("decimal(30,2)").alias("spend"),
+            F.coalesce(F.sum("_revenue").over(so_far), F.lit(0)).cast("decimal(30,2)").alias("revenue"),
+        )
+        .withColumn("payback", safe_ratio("revenue", "spend", None))
+    )
+
+
 def bounce_rate_by_channel(sessions: DataFrame) -> DataFrame:
     """Share of single-event sessions per traffic source."""
     return (

@@ -876,3 +876,37 @@ SELECT d.date, count(DISTINCT user_id) FILTER (WHERE s.date = d.date) AS daily,
 FROM days d JOIN seen s ON s.date <= d.date AND s.date > d.date - 30
 GROUP BY d.date
 """
+
+CHANNEL_PAYBACK_SQL = _with(GAP_SESSIONS_CTE, ORDERS_ALL_ACCOUNTS_CTE) + """,
+o AS (
+  SELECT customer_unique_id AS person, purchase_at, revenue,
+         12 * year(purchase_at) + month(purchase_at) AS month FROM fo
+),
+first_order AS (SELECT person, min(purchase_at) AS first_at, min(month) AS cohort FROM o GROUP BY person),
+first_session AS (SELECT DISTINCT ON (user_id) * FROM fs ORDER BY user_id, session_start_at, session_id),
+buyer AS (
+  SELECT person, cohort,
+         coalesce(CASE WHEN session_start_at <= first_at THEN traffic_source END, 'Direct/Unknown') AS channel
+  FROM first_order LEFT JOIN first_session ON user_id = person
+),
+spent AS (
+  SELECT 12 * year(date) + month(date) AS cohort, source AS channel,
+         sum(coalesce(CAST(cost AS DECIMAL(20,2)), 0)) AS spend
+  FROM marketing_spend GROUP BY ALL
+),
+keys AS (SELECT cohort, channel FROM buyer UNION SELECT cohort, channel FROM spent),
+grid AS (
+  SELECT cohort, channel, unnest(range(0, (SELECT max(month) FROM o) - cohort + 1)) AS n FROM keys
+)
+SELECT make_date((cohort - 1) // 12, (cohort - 1) % 12 + 1, 1) AS cohort_month, channel, CAST(n AS INTEGER) AS months_since,
+       (SELECT count(*) FROM buyer b WHERE b.cohort = g.cohort AND b.channel = g.channel) AS buyers,
+       CAST(coalesce(spend, 0) AS DECIMAL(30,2)) AS spend,
+       CAST(coalesce(r.revenue, 0) AS DECIMAL(30,2)) AS revenue,
+       CASE WHEN spend > 0 THEN CAST(coalesce(r.revenue, 0) AS DOUBLE) / CAST(spend AS DOUBLE) END AS payback
+FROM grid g LEFT JOIN spent USING (cohort, channel)
+LEFT JOIN (
+  SELECT g2.cohort, g2.channel, g2.n, sum(o.revenue) AS revenue
+  FROM grid g2 JOIN buyer b ON b.cohort = g2.cohort AND b.channel = g2.channel
+  JOIN o ON o.person = b.person AND o.month <= g2.cohort + g2.n
+  GROUP BY ALL
+) r USING (cohort, channel, n)"""

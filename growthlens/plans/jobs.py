@@ -376,6 +376,13 @@ def channel_first_touch_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.channel_first_touch_ltv(m.orders_with_revenue, m.fact_sessions)
 
 
+def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and channel, how the revenue of newly won buyers pays back the month's ad spend over time."""
+    m = _marts(spark, data_dir)
+    placed = orders.orders_with_revenue(m.orders, m.all_customers, m.items)
+    return analytics.channel_payback(placed, m.fact_sessions, m.raw["marketing_spend"])
+
+
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first-purchase week, the share of its buyers ordering in each later week."""
     return analytics.weekly_cohort_retention(_marts(spark, data_dir).orders_with_revenue)

@@ -33,6 +33,7 @@ CASES = {
     "validate_web_events": (jobs.validate_web_events, sql.VALIDATE_WEB_EVENTS_SQL),
     "recover_event_users": (jobs.recover_event_users, sql.RECOVER_EVENT_USERS_SQL),
     "screen_crawler_traffic": (jobs.screen_crawler_traffic, sql.SCREEN_CRAWLER_TRAFFIC_SQL),
+    "channel_payback": (jobs.channel_payback, sql.CHANNEL_PAYBACK_SQL),
     "stage_shop_orders": (jobs.stage_shop_orders, sql.STAGE_SHOP_ORDERS_SQL),
     "sort_web_events": (jobs.sort_web_events, sql.SORT_WEB_EVENTS_SQL),
     "tag_event_sessions": (jobs.tag_event_sessions, sql.TAG_EVENT_SESSIONS_SQL),
