@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import pathlib
 import tempfile
 
+import pytest
+
 from growthlens import schemas
 from growthlens.operators import sessions
 from growthlens.plans.incremental import CustomerDimensionUpsert, IncrementalDailyMarketing, IncrementalSessions
@@ -133,3 +136,22 @@ def test_a_batch_leaves_the_files_of_other_months_untouched(spark, scratch):
     bridge = [ev("z", ts("2024-04-01 00:10:00"), "u1"), ev("w", ts("2024-04-01 00:20:00"), "u9")]
     inc.process("3", events(spark, bridge))
     assert _rows(inc.mart()) == _rows(sessions.fact_sessions(events(spark, first + late + bridge)))
+
+
+def test_a_batch_that_stopped_is_redone_without_touching_what_it_left(spark, scratch, monkeypatch):
+    state = _state(scratch)
+    rows = events(spark, [ev("a", ts("2024-01-01 10:00:00"), "u"), ev("b", ts("2024-01-01 12:00:00"), "u")])
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(IncrementalSessions, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            IncrementalSessions(spark, state_dir=state).process("b0", rows)
+    left = {p: p.stat().st_mtime_ns for p in pathlib.Path(state).rglob("*.parquet")}
+    assert left
+    again = IncrementalSessions(spark, state_dir=state)
+    assert _rows(again.process("b0", rows)) == _rows(sessions.fact_sessions(rows))
+    assert _rows(IncrementalSessions(spark, state_dir=state).mart()) == _rows(sessions.fact_sessions(rows))
+    assert all(p.exists() and p.stat().st_mtime_ns == at for p, at in left.items())
