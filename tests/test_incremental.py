@@ -155,3 +155,24 @@ def test_a_batch_that_stopped_is_redone_without_touching_what_it_left(spark, scr
     assert _rows(again.process("b0", rows)) == _rows(sessions.fact_sessions(rows))
     assert _rows(IncrementalSessions(spark, state_dir=state).mart()) == _rows(sessions.fact_sessions(rows))
     assert all(p.exists() and p.stat().st_mtime_ns == at for p, at in left.items())
+
+
+def test_a_batch_of_new_visitors_adds_to_the_stored_months(spark, scratch):
+    first = [ev(f"e{m}", ts(f"2024-0{m}-10 10:00:00"), f"u{m}") for m in (1, 2)]
+    more = [ev(f"n{m}", ts(f"2024-0{m}-11 10:00:00"), f"new{m}") for m in (1, 2)]
+    inc = IncrementalSessions(spark, "growing_sessions", _state(scratch))
+    inc.process("1", events(spark, first))
+    files = set(inc.mart().inputFiles())
+    inc.process("2", events(spark, more))
+    assert files < set(inc.mart().inputFiles())
+    assert _rows(inc.mart()) == _rows(spark.table("growing_sessions")) == _rows(sessions.fact_sessions(events(spark, first + more)))
+
+
+def test_the_first_touch_of_events_at_the_same_time_does_not_depend_on_their_batch(spark, scratch):
+    at = ts("2024-01-01 10:00:00")
+    first = [ev("b", at, "u1", source="email"), ev("c", at, "u2", source="email")]
+    later = [ev("a", at, "u1", source=None), ev("d", at, "u2", source="direct"), ev("c", at, "u2", source="email")]
+    inc = IncrementalSessions(spark, "touched_sessions", _state(scratch))
+    inc.process("1", events(spark, first))
+    inc.process("2", events(spark, later))
+    assert sorted(map(str, inc.mart().collect())) == sorted(map(str, sessions.fact_sessions(events(spark, first + later)).collect()))
