@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from growthlens import schemas
 from growthlens.operators import experiments, marketing, sessions, staging
 from growthlens.operators import orders as order_ops
@@ -107,3 +109,18 @@ def test_orders_may_arrive_before_or_after_their_session(spark, scratch):
     expected = order_ops.fact_orders(staging.stage_orders(every), *staged, full)
     assert sorted(map(str, stream.attributed_orders().collect())) == sorted(map(str, expected.collect()))
     assert {r.order_id for r in expected.where("session_id is not null").collect()} == {"o1", "o2", "o3", "o6"}
+
+
+def test_few_orders_shuffle_only_sessions_at_their_hours(spark):
+    users = spark.range(2000).select(F.concat(F.lit("u"), "id").alias("user_id"), F.expr("timestamp_ntz '2024-01-01 10:50:00'").alias("at"))
+    stays = users.select(
+        F.md5("user_id").alias("session_id"), "user_id", F.col("at").alias("session_start_at"),
+        (F.col("at") + F.expr("interval 20 minutes")).alias("session_end_at"), F.lit("email").alias("traffic_source"), F.lit("tv").alias("device"),
+    )
+    bought = [("o1", "u1", ts("2024-01-01 11:05:00")), ("o2", "u2", ts("2024-01-01 11:15:00")), ("o3", "u3", None), ("o4", None, ts("2024-01-01 11:00:00"))]
+    orders = spark.createDataFrame(bought, "order_id string, customer_unique_id string, purchase_at timestamp_ntz")
+    found = order_ops.match_orders_to_sessions(orders, stays, few_orders=True)
+    assert sorted(map(str, found.collect())) == sorted(map(str, order_ops.match_orders_to_sessions(orders, stays).collect()))
+    assert [r.order_id for r in found.where("_s is not null").collect()] == ["o1"]
+    # The filter lets a session pass by chance once in millions.
+    assert order_ops.sessions_by_hour(stays, orders).count() <= 3
