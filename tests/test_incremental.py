@@ -8,7 +8,10 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from growthlens import schemas
+from growthlens.functions.keys import packed_id, unpacked_id
 from growthlens.operators import sessions
 from growthlens.plans.incremental import CustomerDimensionUpsert, IncrementalDailyMarketing, IncrementalSessions
 from growthlens.plans.marts import MartBuilder
@@ -176,3 +179,24 @@ def test_the_first_touch_of_events_at_the_same_time_does_not_depend_on_their_bat
     inc.process("1", events(spark, first))
     inc.process("2", events(spark, later))
     assert sorted(map(str, inc.mart().collect())) == sorted(map(str, sessions.fact_sessions(events(spark, first + later)).collect()))
+
+
+def test_packed_ids_are_short_and_stay_different(spark):
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef" * 2 + "\n", "ab", "", "caf\u00e9", "f" * 17, None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id("id"))
+    rows = packed.select("id", unpacked_id("packed").alias("back"), F.length("packed").alias("n"), "packed").collect()
+    assert [r.back for r in rows] == [r.id for r in rows]
+    assert len({r.packed and bytes(r.packed) for r in rows if r.id is not None}) == len(ids) - 1
+    assert next(r.n for r in rows if r.id == ids[0]) == 17
+
+
+def test_stored_sessions_are_not_shuffled_to_be_written_by_month(spark, scratch, monkeypatch):
+    written = []
+    hint = type(spark.range(0)).hint
+    monkeypatch.setattr(type(spark.range(0)), "hint", lambda df, name, *a: written.append(name) or hint(df, name, *a))
+    inc = IncrementalSessions(spark, state_dir=_state(scratch))
+    b1, b2 = [ev("a", ts("2024-01-31 10:00:00"), "u")], [ev("b", ts("2024-01-31 10:10:00"), "u"), ev("c", ts("2024-02-02 10:00:00"), "u")]
+    for i, b in enumerate((b1, b2)):
+        inc.process(f"b{i}", events(spark, b))
+    assert "rebalance" not in written
+    assert _rows(inc.mart()) == _rows(sessions.fact_sessions(events(spark, b1 + b2)))
