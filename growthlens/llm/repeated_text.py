@@ -13,12 +13,18 @@ Only cells whose inner string recurs with different surroundings, at the ends of
 copied passages, are looked at window by window; one cell stands for all equal
 ones.  Strings are compared by 64-bit hashes, and all counting is done by grouped
 aggregates, so a passage that most documents share is no heavier than any other.
+
+Prose often repeats in passages that are shorter than that.  They stay, but are
+counted: a window of 51 words is repeated when the same words, however spaced,
+start anywhere else.  Its smallest hash of 16 words takes the place of the
+trigger and of ``inner``.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +40,22 @@ TRIGGER = 16
 TRIGGER_EVERY = 64
 #: A cell's windows start within so many bytes.
 CELL = 128
-#: Bytes of text that are hashed at a time.
+#: Words of a passage that is counted as repeated, and of the hashes that are compared within it.
+PASSAGE = 51
+PHRASE = 16
+#: Bytes or words of text that are hashed at a time.
 SECTION = 1 << 17
 _SIZES = (1, 2, 4, 8, 16, 32, 64, 128, 256)
 
 _rng = np.random.default_rng(20240229)
 _BYTES = _rng.integers(0, 2**64, 256, dtype="u8")
 _ODD = _rng.integers(0, 2**62, 32, dtype="u8") * np.uint64(4) + np.uint64(3)
+_BASE = int(_ODD[30])
+_POWERS, _INVERSES = (
+    np.cumprod(np.append(np.uint64(1), np.full(SECTION - 1, base, "u8"))) for base in (_BASE, pow(_BASE, -1, 2**64))
+)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LETTERS = np.where(_SPACE, np.uint64(0), _BYTES)
 
 
 def _mix(a: np.ndarray, b: np.ndarray, seed: int) -> np.ndarray:
@@ -69,27 +84,38 @@ class Hashes:
 
 
 Cells = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Section = tuple[int, int, Sequence]
+
+
+class Unit(NamedTuple):
+    """What windows are made of: how a text is read, a window's length, and how cells and windows are hashed."""
+
+    read: Callable[[bytes], Sequence]
+    window: int
+    cells: Callable[[list[Section]], Cells]
+    hashes: Callable[[Sequence, int, int], np.ndarray]
 
 
-def cells(texts: list[bytes]) -> Iterator[Cells]:
+def cells(texts: list[bytes], unit: Unit | None = None) -> Iterator[Cells]:
     """number of the text, inner hash, outer hash, first start and number of starts of all cells.
 
     Long texts are cut into overlapping sections, short ones are hashed together.
     """
-    held: list[tuple[int, int, bytes]] = []
+    unit = unit or BYTES
+    held: list[Section] = []
     size = 0
-    for number, text in enumerate(texts):
-        for at in range(0, len(text) - WINDOW + 1, SECTION):
-            held.append((number, at, text[at : at + SECTION + WINDOW - 1]))
+    for number, text in enumerate(map(unit.read, texts)):
+        for at in range(0, len(text) - unit.window + 1, SECTION):
+            held.append((number, at, text[at : at + SECTION + unit.window - 1]))
             size += len(held[-1][2])
             if size >= SECTION:
-                yield _cells_of(held)
+                yield unit.cells(held)
                 held, size = [], 0
     if held:
-        yield _cells_of(held)
+        yield unit.cells(held)
 
 
-def _cells_of(sections: list[tuple[int, int, bytes]]) -> Cells:
+def _byte_cells(sections: list[tuple[int, int, bytes]]) -> Cells:
     """The cells of sections (number of the text, place in it, bytes), each at least a window long."""
     numbers, places = (np.array([s[n] for s in sections], "i8") for n in (0, 1))
     ends = np.cumsum([len(s[2]) for s in sections])
@@ -133,60 +159,132 @@ def window_hashes(text: bytes, first: int, count: int) -> np.ndarray:
     return Hashes(text[first : first + count + WINDOW - 1]).of(np.arange(count), WINDOW)
 
 
+def words(text: bytes) -> np.ndarray:
+    """The hash of each word of a text, however long the text or the word."""
+    found: list[np.ndarray] = [np.empty(0, "u8")]
+    begin = 0  # of the last word
+    for at in range(0, len(text), SECTION):
+        piece = np.frombuffer(text, "u1", min(SECTION, len(text) - at), at)
+        space = _SPACE[piece]
+        starts = np.flatnonzero(~space & np.append(True, space[:-1]))
+        if not len(starts):
+            continue
+        hashed = np.add.reduceat(_LETTERS[piece] * _POWERS[: len(piece)], starts) * _INVERSES[starts]
+        if at and not starts[0] and not _SPACE[text[at - 1]]:  # the rest of a word
+            found[-1][-1:] += hashed[:1] * np.uint64(pow(_BASE, at - begin, 2**64))
+            starts, hashed = starts[1:], hashed[1:]
+        if len(starts):
+            begin = at + int(starts[-1])
+            found.append(hashed)
+    hashed = np.concatenate(found)
+    return (hashed ^ (hashed >> np.uint64(32))) * _ODD[29]
+
+
+def _phrases(hashed: np.ndarray) -> np.ndarray:
+    """The hash of each 16 words in a row."""
+    for level, size in enumerate(_SIZES[:4]):
+        hashed = hashed[:-size] * _ODD[level] + hashed[size:]
+    return hashed
+
+
+def _passage_hashes(phrases: np.ndarray) -> np.ndarray:
+    pairs = phrases[:-PHRASE] * _ODD[4] + phrases[PHRASE:]
+    return _mix(pairs[: 2 * PHRASE - PASSAGE], pairs[PASSAGE - 2 * PHRASE :], 24)
+
+
+def _word_cells(sections: list[Section]) -> Cells:
+    """As for bytes; a cell's windows have the same first smallest phrase, so no two of them are equal."""
+    numbers, places = (np.array([s[n] for s in sections], "i8") for n in (0, 1))
+    lengths = np.array([len(s[2]) for s in sections])
+    counts = lengths - PASSAGE + 1
+    section = np.repeat(np.arange(len(sections)), counts)
+    starts = np.arange(len(section)) + section * (PASSAGE - 1)
+
+    phrases = _phrases(np.concatenate([s[2] for s in sections]))
+    ranks = phrases ^ (phrases >> np.uint64(32))
+    least = ranks
+    for size in (1, 2, 4, 8, 16, PASSAGE - PHRASE + 1 - 32):
+        least = np.minimum(least[:-size], least[size:])
+    least, leaves = least[starts], ranks[starts] == least[starts]
+    new = np.append(True, (least[1:] != least[:-1]) | leaves[:-1] | (section[1:] != section[:-1]))
+    firsts = np.flatnonzero(new)
+    outer = np.add.reduceat(_passage_hashes(phrases)[starts], firsts)
+    within = firsts - (np.cumsum(counts) - counts)[section[firsts]]
+    own = section[firsts]
+    return numbers[own], least[firsts], outer, within + places[own], np.diff(firsts, append=len(starts))
+
+
+def _word_windows(text: np.ndarray, first: int, count: int) -> np.ndarray:
+    return _passage_hashes(_phrases(text[first : first + count + PASSAGE - 1]))
+
+
+BYTES = Unit(bytes, WINDOW, _byte_cells, window_hashes)
+WORDS = Unit(words, PASSAGE, _word_cells, _word_windows)
+UNITS = (BYTES, WORDS)
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype("u8").view("i8"))
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """inner, outer, row, first and starts of every cell of every text."""
+    """inner, outer, row, first, starts and unit (place in UNITS) of every cell of every text."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["inner", "outer", "row", "first", "starts", "unit"]
         for batch in slices(batches):
-            rows = batch.column(0).to_numpy()
-            for number, inner, outer, firsts, starts in cells(utf8(batch.column(1))):
-                places = [pa.array(rows[number]), pa.array(firsts.astype("i4")), pa.array(starts.astype("i4"))]
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(inner), _signed(outer), *places], ["inner", "outer", "row", "first", "starts"]
-                )
+            rows, texts = batch.column(0).to_numpy(), utf8(batch.column(1))
+            for kind, unit in enumerate(UNITS):
+                for number, inner, outer, firsts, starts in cells(texts, unit):
+                    places = [rows[number], firsts.astype("i4"), starts.astype("i4"), np.full(len(firsts), kind, "i1")]
+                    yield pa.RecordBatch.from_arrays([_signed(inner), _signed(outer), *map(pa.array, places)], names)
 
-    return rows.select("row", "text").mapInArrow(parse, "inner long, outer long, row long, first int, starts int")
+    schema = "inner long, outer long, row long, first int, starts int, unit byte"
+    return rows.select("row", "text").mapInArrow(parse, schema)
 
 
 def _windows(rows: DataFrame, open_cells: DataFrame) -> DataFrame:
-    """hash, row, start and copies of every window of the given cells (row, first, starts, copies)."""
-    packed = open_cells.groupBy("row").agg(F.collect_list(F.struct("first", "starts", "copies")).alias("cells"))
+    """hash, row, start, copies and unit of every window of the given cells (row, first, starts, unit, copies)."""
+    packed = open_cells.groupBy("row").agg(F.collect_list(F.struct("first", "starts", "unit", "copies")).alias("cells"))
     packed = stored(packed, "repeats-open")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            hashes, owners, starts, copies = [], [], [], []
+            hashes, owners, starts, copies, kinds = [], [], [], [], []
             for row, text, own in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
+                parts = {kind: UNITS[kind].read(text) for kind in {cell["unit"] for cell in own}}
                 for cell in own:
-                    found = window_hashes(text, cell["first"], cell["starts"])
+                    found = UNITS[cell["unit"]].hashes(parts[cell["unit"]], cell["first"], cell["starts"])
                     hashes.append(found)
                     owners.append(np.full(len(found), row, "i8"))
                     starts.append(np.arange(cell["first"], cell["first"] + len(found), dtype="i4"))
                     copies.append(np.full(len(found), cell["copies"], "i8"))
+                    kinds.append(np.full(len(found), cell["unit"], "i1"))
             if hashes:
-                columns = [_signed(np.concatenate(hashes)), *(pa.array(np.concatenate(x)) for x in (owners, starts, copies))]
-                yield pa.RecordBatch.from_arrays(columns, ["hash", "row", "start", "copies"])
+                places = (pa.array(np.concatenate(x)) for x in (owners, starts, copies, kinds))
+                columns = [_signed(np.concatenate(hashes)), *places]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "row", "start", "copies", "unit"])
 
     texts = rows.select("row", "text").join(shuffled(packed), "row")
-    return texts.mapInArrow(expand, "hash long, row long, start int, copies long")
+    return texts.mapInArrow(expand, "hash long, row long, start int, copies long, unit byte")
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
-    """row and ``spans``, byte ranges that may overlap, of every text (row, text) with a repeated window."""
+    """row and ``spans`` of every text (row, text) with a repeated window.
+
+    Spans are ranges of bytes (unit 0) or words (unit 1) and may overlap.
+    """
     inner = _cells(rows).select("inner").groupBy("inner").count().filter("count > 1").select("inner")
     shared = stored(_cells(rows).join(stored(inner, "repeats-inner"), "inner", "left_semi"), "repeats-cells")
     kinds = shared.groupBy("inner", "outer").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "first", "starts")).alias("one")
+        F.count("*").alias("copies"), F.min(F.struct("row", "first", "starts", "unit")).alias("one")
     )
     kinds = stored(kinds, "repeats-kinds")
 
+    window = F.when(F.col("unit") == 0, BYTES.window).otherwise(WORDS.window)
     whole = stored(kinds.filter("copies > 1").select("inner", "outer"), "repeats-whole")
     settled = shared.join(whole, ["inner", "outer"], "left_semi").select(
-        "row", F.col("first").alias("start"), (F.col("first") + F.col("starts") + WINDOW - 1).alias("end")
+        "row", "unit", F.col("first").alias("start"), (F.col("first") + F.col("starts") + window - 1).alias("end")
     )
 
     mixed = stored(kinds.groupBy("inner").count().filter("count > 1").select("inner"), "repeats-mixed")
@@ -194,18 +292,28 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     windows = stored(_windows(rows, open_cells), "repeats-windows")
     again = windows.groupBy("hash").agg(F.sum("copies").alias("n")).filter("n > 1").select("hash")
     single = windows.filter("copies = 1").join(stored(again, "repeats-again"), "hash", "left_semi")
-    found = settled.union(single.select("row", "start", F.col("start") + WINDOW))
-    return found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = settled.union(single.select("row", "unit", "start", F.col("start") + window))
+    return found.groupBy("row").agg(F.collect_list(F.struct("unit", "start", "end")).alias("spans"))
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Spans that overlap or touch, made one."""
+    if not len(starts):
+        return []
+    order = np.argsort(starts)
+    starts, tops = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(np.append(True, starts[1:] > tops[:-1]))
+    return list(zip(starts[new].tolist(), tops[np.append(new[1:], len(starts)) - 1].tolist()))
 
 
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
-    runs: list[list[int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(end, runs[-1][1])
-        else:
-            runs.append([start, end])
-    return [(a, b) for a, b in runs]
+def _runs(spans: pa.ListArray) -> Iterator[list[list[tuple[int, int]]]]:
+    """The merged spans of each text, by unit."""
+    unit, start, end = (column.to_numpy() for column in spans.flatten().flatten())
+    at = 0
+    for count in spans.value_lengths().fill_null(0).to_pylist():
+        own = slice(at, at + count)
+        yield [_merged(start[own][unit[own] == n], end[own][unit[own] == n]) for n in range(len(UNITS))]
+        at += count
 
 
 def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -213,29 +321,32 @@ def remove_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
 
     Texts are taken as UTF-8 bytes, a null as empty, and matches do not cross
     documents; all occurrences go.  Returns per row doc_id, n_bytes, n_removed,
-    n_spans and kept_sha256, and the remaining bytes as ``kept`` with
-    ``with_text``.  Repeated rows are occurrences of each other.  Other columns
-    are ignored.
+    n_spans, kept_sha256 and n_repeated_words, and the remaining bytes as ``kept``
+    with ``with_text``.  n_repeated_words counts the words of the whole text in
+    passages of over 50 words with another occurrence, removed or not.  Repeated
+    rows are occurrences of each other.  Other columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    spans = stored(repeated_spans(rows.filter(F.octet_length("text") >= WINDOW)), "repeats-spans")
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][: 5 + with_text]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()][: 4 + with_text]
+    shortest = min(WINDOW, 2 * PASSAGE - 1)  # bytes that a window takes at least
+    spans = stored(repeated_spans(rows.filter(F.octet_length("text") >= shortest)), "repeats-spans")
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_repeated_words", "kept"][: 6 + with_text]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.binary()][: 5 + with_text]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             out = []
-            for text, own in zip(utf8(batch.column(1)), batch.column(2).to_pylist()):
-                runs = _merged(own or [])
+            for text, (runs, passages) in zip(utf8(batch.column(1)), _runs(batch.column(2))):
                 edges = [0, *(edge for run in runs for edge in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                row = (len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), kept)
+                n_words = sum(end - start for start, end in passages)
+                row = (len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), n_words, kept)
                 out.append(row[: len(kinds)])
             columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
+    schema = f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, n_repeated_words long"
+    schema += ", kept binary" * with_text
     return rows.join(shuffled(spans), "row", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
 
 
